@@ -26,6 +26,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Used before an expensive Python pass: a store held in one large file would
     otherwise be parsed by one core. With many input splits it is a no-op.
     """
+    if df.isStreaming:
+        return df
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -15,7 +15,8 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def distinct_responses(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+def distinct_responses(spark: SparkSession, folder: str, *columns: str,
+                       keep_key: bool = False) -> DataFrame:
     """Responses with exact repeated rows counted once.
 
     A row is identified by a hash of all its columns, so the dedupe shuffles only the
@@ -25,7 +26,8 @@ def distinct_responses(spark: SparkSession, folder: str, *columns: str) -> DataF
     r = load(spark, folder, "responses")
     key = row_fingerprint(r)
     wanted = list(columns) if columns else r.columns
-    return r.select(key.alias("_row"), *wanted).dropDuplicates(["_row"]).drop("_row")
+    out = r.select(key.alias("_row"), *wanted).dropDuplicates(["_row"])
+    return out if keep_key else out.drop("_row")
 
 
 def row_fingerprint(responses: DataFrame) -> "F.Column":

@@ -150,14 +150,17 @@ def _warn_if_empty(df: DataFrame, what: str) -> None:
         log.warning("no raw data for %s", what)
 
 
-def html_notices_site_day(spark: SparkSession, folder: str, date: str, sitename: str,
-                          web_type: str = "ransomware", stored_at=None,
-                          target: str | None = None) -> DataFrame:
+def html_notices_site_day(spark: SparkSession, folder: str, date: str | None = None,
+                          sitename: str | None = None, web_type: str = "ransomware",
+                          stored_at=None, target: str | None = None) -> DataFrame:
     """Notices of one day, category and HTML site: one per capture file.
 
     Only that slice of the store is read. With a target, the rows are appended to the
-    notice store with one timestamp_store; a re-run appends them again.
+    notice store with one timestamp_store; a re-run appends them again. Without a date
+    and site, the slice of an HTML site holding most capture files is taken.
     """
+    if date is None or sitename is None:
+        date, sitename = busiest_slice(spark, folder, "html", web_type)
     files = store_files(spark, folder, date, web_type, sitename)
     profile = load(spark, folder, "site_profiles").where(F.col("sitename") == sitename)
     joined = files.join(small_side(profile.select("sitename", *PROFILE_COLUMNS)), "sitename")
@@ -168,10 +171,15 @@ def html_notices_site_day(spark: SparkSession, folder: str, date: str, sitename:
     return out
 
 
-def json_notices_site_day(spark: SparkSession, folder: str, date: str, sitename: str,
-                          web_type: str = "ransomware", stored_at=None,
-                          target: str | None = None) -> DataFrame:
-    """Notices of one day, category and JSON site: one per feed record."""
+def json_notices_site_day(spark: SparkSession, folder: str, date: str | None = None,
+                          sitename: str | None = None, web_type: str = "ransomware",
+                          stored_at=None, target: str | None = None) -> DataFrame:
+    """Notices of one day, category and JSON site: one per feed record.
+
+    Without a date and site, the slice of a JSON site holding most capture files is taken.
+    """
+    if date is None or sitename is None:
+        date, sitename = busiest_slice(spark, folder, "json", web_type)
     files = store_files(spark, folder, date, web_type, sitename)
     out = json_notices(files.select("sha256", F.lit(sitename).alias("sitename"),
                                     "length", "value")).select(*NOTICE_COLUMNS)
@@ -181,11 +189,14 @@ def json_notices_site_day(spark: SparkSession, folder: str, date: str, sitename:
     return out
 
 
-def busiest_slice(spark: SparkSession, folder: str, data_type: str) -> tuple[str, str]:
+def busiest_slice(spark: SparkSession, folder: str, data_type: str,
+                  web_type: str = "ransomware") -> tuple[str, str]:
     """(date, sitename) of the store slice with most capture files among sites of a type."""
-    files = store_files(spark, folder).select("date", "sitename", "web_type")
+    from leakledger.sources.raw_store import capture_files
+    files = capture_files(load(spark, folder, "raw_files").select("path")) \
+        .select("date", "sitename", "web_type")
     prof = load(spark, folder, "site_profiles").where(F.col("data_type") == data_type)
-    top = (files.where(F.col("web_type") == "ransomware")
+    top = (files.where(F.col("web_type") == web_type)
            .join(small_side(prof.select("sitename")), "sitename")
            .groupBy("date", "sitename").count()
            .orderBy(F.desc("count"), "date", "sitename").first())
@@ -201,8 +212,8 @@ def notices_all_sites(spark: SparkSession, folder: str, stored_at=None,
     return out
 
 
-def notices_backfill_range(spark: SparkSession, folder: str, from_date: str, to_date: str,
-                           target: str | None = None) -> DataFrame:
+def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "00000000",
+                           to_date: str = "99999999", target: str | None = None) -> DataFrame:
     """Notices of the capture files whose store day lies in [from_date, to_date].
 
     With a target partitioned by day, only the days in range are replaced (dynamic
