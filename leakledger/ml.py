@@ -12,7 +12,8 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark import StorageLevel
+from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,24 +42,33 @@ def body_features(df: DataFrame, body_col: str = "body") -> DataFrame:
         (stripped.startswith("{") | stripped.startswith("[")).cast("double").alias("is_json"))
 
 
-def kind_pipeline(num_features: int = 1 << 18) -> Pipeline:
+def kind_label(kind):
+    """Index of a page kind in KINDS, as the model's label."""
+    return (F.array_position(F.array(*[F.lit(k) for k in KINDS]), kind) - 1).cast("double")
+
+
+def kind_pipeline(num_features: int = 1 << 12) -> Pipeline:
+    """Tokens, hashed term weights, size flags, multinomial logistic regression.
+
+    The optimiser stacks rows into dense blocks, so the hashed space is kept small; page
+    kinds differ in a few markup words, which 4096 buckets separate well.
+    """
     return Pipeline(stages=[
-        StringIndexer(inputCol="kind", outputCol="label", stringOrderType="alphabetAsc",
-                      handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^A-Za-z0-9_-]+",
                        minTokenLength=1, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
         VectorAssembler(inputCols=["tfidf", "log_size", "is_empty", "is_json"],
                         outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=40,
                            regParam=0.001, family="multinomial"),
     ])
 
 
 def labelled_responses(spark: SparkSession, folder: str) -> DataFrame:
     r = distinct_responses(spark, folder, "kind", "status", "fetched_at", "body")
-    return body_features(r.where(is_successful(F.col("status"))))
+    ok = r.where(is_successful(F.col("status")) & F.col("kind").isin(*KINDS))
+    return body_features(ok).withColumn("label", kind_label(F.col("kind")))
 
 
 def train_page_kind_model(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
@@ -66,7 +76,11 @@ def train_page_kind_model(spark: SparkSession, folder: str, cutoff: str = DEFAUL
     """Fit on responses before cutoff, measure accuracy on the rest, save the model."""
     data = labelled_responses(spark, folder)
     before = F.col("fetched_at") < F.to_timestamp(F.lit(cutoff))
-    model = kind_pipeline().fit(data.where(before))
+    # The optimiser passes over the training rows many times: keep them materialised.
+    train = data.where(before).select("text", "log_size", "is_empty", "is_json", "label") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    model = kind_pipeline().fit(train)
+    train.unpersist()
     held = model.transform(data.where(~before))
     scored = held.select((F.col("prediction") == F.col("label")).cast("double").alias("hit"))
     accuracy = scored.agg(F.avg("hit")).first()[0]
@@ -79,12 +93,11 @@ def train_page_kind_model(spark: SparkSession, folder: str, cutoff: str = DEFAUL
 
 def predict_page_kinds(model: PipelineModel, pages: DataFrame) -> DataFrame:
     """pages: sha256 and body. Returns sha256, kind and the model's confidence."""
-    labels = model.stages[0].labels
-    scored = model.transform(body_features(pages).withColumn("kind", F.lit(None).cast("string")))
+    scored = model.transform(body_features(pages))
     probs = vector_to_array(F.col("probability"))
     return scored.select(
         "sha256",
-        F.element_at(F.array(*[F.lit(x) for x in labels]),
+        F.element_at(F.array(*[F.lit(x) for x in KINDS]),
                      F.col("prediction").cast("int") + 1).alias("kind"),
         F.array_max(probs).alias("confidence"))
 
