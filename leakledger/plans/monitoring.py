@@ -245,3 +245,73 @@ def responses_validation(spark: SparkSession, folder: str,
     if clean_target is not None:
         clean.write.mode("overwrite").parquet(clean_target)
     return quarantined
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain SQL (DuckDB dialect, tables registered as views under their names) stating what
+# some of the jobs above return; the tests compare the jobs with it.
+
+SUCCESSFUL_RESPONSES_SQL = """
+SELECT crawl_id, sitename, kind, page, url, status, fetched_at,
+       CAST(octet_length(body) AS BIGINT) AS length
+FROM responses WHERE status BETWEEN 200 AND 299
+"""
+
+RESPONSE_DOMAINS_SQL = """
+SELECT sitename,
+       regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1) AS domain,
+       count(*) AS responses, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM responses GROUP BY 1, 2
+"""
+
+SITE_STATUS_DAILY_SQL = """
+SELECT sitename, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS responses,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+       count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS redirects,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status BETWEEN 200 AND 299)) / count(*) AS success_rate
+FROM (SELECT DISTINCT * FROM responses) GROUP BY 1, 2
+"""
+
+RESPONSE_SIZE_STATS_SQL = """
+SELECT sitename, kind, count(*) AS rows, CAST(sum(n) AS BIGINT) AS total_bytes,
+       min(n) AS min_bytes, max(n) AS max_bytes, avg(n) AS avg_bytes,
+       count(*) FILTER (WHERE n = 0) AS empty
+FROM (SELECT sitename, kind, CAST(octet_length(body) AS BIGINT) AS n
+      FROM (SELECT DISTINCT * FROM responses)) GROUP BY 1, 2
+"""
+
+CRAWL_RUN_SUMMARY_SQL = """
+SELECT crawl_id, count(DISTINCT sitename) AS sites,
+       count(*) FILTER (WHERE kind = 'landing') AS landing,
+       count(*) FILTER (WHERE kind = 'listing') AS listing,
+       count(*) FILTER (WHERE kind = 'item') AS item,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
+       CAST(coalesce(sum(octet_length(body)), 0) AS BIGINT) AS bytes,
+       min(fetched_at) AS first_fetch, max(fetched_at) AS last_fetch
+FROM (SELECT DISTINCT * FROM responses) GROUP BY 1
+"""
+
+REDIRECTS_SQL = """
+SELECT sitename, request_url, url, count(*) AS rows, min(fetched_at) AS first_at,
+       max(fetched_at) AS last_at
+FROM (SELECT DISTINCT * FROM responses) WHERE request_url <> url GROUP BY 1, 2, 3
+"""
+
+TOP_REQUEST_URLS_SQL = """
+SELECT day, rank, request_url, rows FROM (
+  SELECT day, request_url, rows,
+         CAST(row_number() OVER (PARTITION BY day ORDER BY rows DESC, request_url) AS INTEGER) AS rank
+  FROM (SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, request_url, count(*) AS rows
+        FROM responses GROUP BY 1, 2))
+WHERE rank <= 10
+"""
+
+CAPTURE_ID_COLLISIONS_SQL = """
+SELECT sha256, min(url) AS url, count(DISTINCT h) AS bodies, count(*) AS rows
+FROM (SELECT sha256(strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') || url) AS sha256,
+             url, sha256(body) AS h
+      FROM responses WHERE kind = 'item' AND status BETWEEN 200 AND 299)
+GROUP BY 1 HAVING count(DISTINCT h) >= 2
+"""
