@@ -104,13 +104,17 @@ def parse_html(markup: str) -> Element:
 _STEP = re.compile(r"([A-Za-z][A-Za-z0-9_-]*|\*)?((?:[.#][A-Za-z0-9_-]+)*)$")
 
 
-def parse_selector(selector: str) -> list[tuple]:
-    """'div.page-h1 span' -> [('div', ('page-h1',), None), ('span', (), None)]."""
+def parse_selector(selector: str | None) -> list[tuple]:
+    """'div.page-h1 span' -> [('div', ('page-h1',), None), ('span', (), None)].
+
+    A missing, empty or unsupported selector gives no steps, which match nothing: one
+    bad rule row then yields no fields for its pages instead of failing the job.
+    """
     steps = []
     for part in (selector or "").split():
         m = _STEP.match(part)
         if not m:
-            raise ValueError(f"unsupported selector step {part!r} in {selector!r}")
+            return []
         tag = m.group(1)
         tag = None if tag in (None, "*") else tag.lower()
         classes, ident = [], None
@@ -120,8 +124,6 @@ def parse_selector(selector: str) -> list[tuple]:
             else:
                 ident = token[1:]
         steps.append((tag, tuple(classes), ident))
-    if not steps:
-        raise ValueError("empty selector")
     return steps
 
 
@@ -159,6 +161,8 @@ def first_match(node: Element, step: tuple) -> Element | None:
 
 def scoped_first(node: Element, steps: list[tuple]) -> Element | None:
     """The first element of the first step, then the first of the next step inside it..."""
+    if not steps:
+        return None
     for step in steps:
         node = first_match(node, step)
         if node is None:
@@ -168,6 +172,8 @@ def scoped_first(node: Element, steps: list[tuple]) -> Element | None:
 
 def select_all(node: Element, steps: list[tuple]) -> list[Element]:
     """All elements matching a descendant chain, in document order."""
+    if not steps:
+        return []
     found = []
     last = len(steps) - 1
     stack = [(iter(node.children), 0)]
