@@ -24,8 +24,12 @@ def _company_key_udf(names: pd.Series) -> pd.Series:
 
 
 def company_key(company: Column) -> Column:
-    """Match key of a company name; case and repeated spaces do not matter."""
-    return _company_key_udf(company)
+    """Match key of a company name; case and repeated spaces do not matter.
+
+    Non-deterministic in the planner's eyes only, so that filtering on the key does not
+    make Spark run the Python function a second time.
+    """
+    return _company_key_udf.asNondeterministic()(company)
 
 
 def trimmed(text: Column) -> Column:

@@ -294,6 +294,32 @@ def link_targets(markup: str | None, selector: str, page_url: str | None) -> lis
     return out
 
 
+def rule_fields(markup: str | None, page_url: str | None, strategy: str | None,
+                selector: str | None) -> dict:
+    """What one link rule needs from a page, from one parse.
+
+    base: the page's <base href> resolved against its URL, else the URL. labels: direct
+    text nodes of the selector's elements (strategy last_page). links: absolute hrefs of
+    the selector's elements (strategy links).
+    """
+    root = parse_html(markup or "")
+    base = base_url(root, page_url)
+    labels, links = [], []
+    if strategy == "last_page":
+        for element in select_all(root, parse_selector(selector)):
+            labels.extend(c for c in element.children if type(c) is str)
+    elif strategy == "links":
+        for element in select_all(root, parse_selector(selector)):
+            if "href" not in element.attrs:
+                continue
+            href = element.attrs["href"].strip()
+            try:
+                links.append(urljoin(base, href) if base else href)
+            except ValueError:
+                continue
+    return {"base": base, "labels": labels, "links": links}
+
+
 def page_base(markup: str | None, page_url: str | None) -> str | None:
     return base_url(parse_html(markup or ""), page_url)
 
@@ -334,6 +360,20 @@ def link_targets_udf(markup: pd.Series, selector: pd.Series, page_url: pd.Series
                      dtype=object)
 
 
+RULE_FIELDS_TYPE = T.StructType([
+    T.StructField("base", T.StringType()),
+    T.StructField("labels", T.ArrayType(T.StringType())),
+    T.StructField("links", T.ArrayType(T.StringType())),
+])
+
+
+@pandas_udf(RULE_FIELDS_TYPE)
+def rule_fields_udf(markup: pd.Series, page_url: pd.Series, strategy: pd.Series,
+                    selector: pd.Series) -> pd.DataFrame:
+    rows = [rule_fields(m, u, st, se) for m, u, st, se in zip(markup, page_url, strategy, selector)]
+    return pd.DataFrame(rows, columns=["base", "labels", "links"])
+
+
 @pandas_udf(T.StringType())
 def page_base_udf(markup: pd.Series, page_url: pd.Series) -> pd.Series:
     return pd.Series([page_base(m, u) for m, u in zip(markup, page_url)], dtype=object)
