@@ -99,22 +99,62 @@ def site_status_daily(spark: SparkSession, folder: str) -> DataFrame:
 def site_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of at least two consecutive 5xx responses per site, with the recovery time.
 
-    Rows of a site are ordered by (fetched_at, url, status). A run is numbered by the
-    classic difference of two row numbers; the row after a run comes from lead().
+    Rows of a site are ordered by (fetched_at, url, status); see outage_runs.
     """
     r = distinct_responses(spark, folder, "sitename", "fetched_at", "url", "status")
-    order = Window.partitionBy("sitename").orderBy("fetched_at", "url", "status")
-    err = _status_between(500, 599)
-    seq = r.select("sitename", "fetched_at", err.alias("err"),
-                   F.row_number().over(order).alias("rn"),
-                   F.lead("fetched_at").over(order).alias("next_at"))
-    runs_order = Window.partitionBy("sitename", "err").orderBy("rn")
-    grouped = seq.where("err").withColumn("grp", F.col("rn") - F.row_number().over(runs_order))
-    runs = grouped.groupBy("sitename", "grp").agg(
-        F.min("fetched_at").alias("start"), F.max("fetched_at").alias("finish"),
-        F.count(F.lit(1)).alias("failures"), F.max_by("next_at", "rn").alias("recovered_at"))
-    return runs.where(F.col("failures") >= 2).select(
-        "sitename", "start", "finish", "failures", "recovered_at")
+    return outage_runs(r)
+
+
+def outage_runs(rows: DataFrame, bucket: str = "day") -> DataFrame:
+    """Maximal runs of two or more consecutive 5xx rows per site.
+
+    rows: sitename, fetched_at, url, status. Each site's rows are cut into time buckets
+    (days by default) and runs are found inside a bucket with windows over that bucket
+    only, so a site holding a large share of all rows is spread over many tasks. Runs
+    touching a bucket edge are then stitched across consecutive buckets; only those
+    edge runs (at most two per bucket) and one summary row per bucket take part.
+    """
+    err = F.col("status").between(500, 599)
+    b = F.date_trunc(bucket, F.col("fetched_at"))
+    in_bucket = Window.partitionBy("sitename", "b").orderBy("fetched_at", "url", "status")
+    seq = rows.select("sitename", "fetched_at", "url", "status", b.alias("b"),
+                      err.alias("err")).select(
+        "sitename", "b", "fetched_at", "err",
+        F.row_number().over(in_bucket).alias("rn"),
+        F.lead("fetched_at").over(in_bucket).alias("next_at"))
+    buckets = seq.groupBy("sitename", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.min("fetched_at").alias("first_at"))
+    site_order = Window.partitionBy("sitename").orderBy("b")
+    buckets = buckets.select(
+        "sitename", "b", "n", F.lag("b").over(site_order).alias("prev_b"),
+        F.lead("first_at").over(site_order).alias("next_bucket_at"))
+    errs = Window.partitionBy("sitename", "b", "err").orderBy("rn")
+    runs = (seq.where("err")
+            .withColumn("grp", F.col("rn") - F.row_number().over(errs))
+            .groupBy("sitename", "b", "grp").agg(
+                F.min("fetched_at").alias("start"), F.max("fetched_at").alias("finish"),
+                F.count(F.lit(1)).alias("failures"), F.min("rn").alias("first_rn"),
+                F.max("rn").alias("last_rn"), F.max_by("next_at", "rn").alias("next_at"))
+            .join(buckets, ["sitename", "b"])
+            .withColumn("at_start", F.col("first_rn") == 1)
+            .withColumn("at_end", F.col("last_rn") == F.col("n")))
+    inner = runs.where(~F.col("at_start") & ~F.col("at_end")).select(
+        "sitename", "start", "finish", "failures", F.col("next_at").alias("recovered_at"))
+    edge_order = Window.partitionBy("sitename").orderBy("b", "first_rn")
+    edges = runs.where(F.col("at_start") | F.col("at_end"))
+    continues = (F.col("at_start") & F.lag("at_end").over(edge_order)
+                 & (F.lag("b").over(edge_order) == F.col("prev_b")))
+    chained = edges.withColumn("cont", F.coalesce(continues, F.lit(False))).withColumn(
+        "chain", F.sum(F.when(F.col("cont"), 0).otherwise(1)).over(
+            edge_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    recovered = F.when(F.col("at_end"), F.col("next_bucket_at")).otherwise(F.col("next_at"))
+    stitched = chained.groupBy("sitename", "chain").agg(
+        F.min("start").alias("start"), F.max("finish").alias("finish"),
+        F.sum("failures").alias("failures"),
+        F.max_by(recovered, F.struct("b", "first_rn")).alias("recovered_at"))
+    out = inner.unionByName(stitched.drop("chain"))
+    return out.where(F.col("failures") >= 2).select(
+        "sitename", "start", "finish", F.col("failures").cast("long"), "recovered_at")
 
 
 def crawl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,21 +172,37 @@ def crawl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_change_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits of a URL whose body differs from the previous successful visit's body."""
+    """Visits of a URL whose body differs from the previous successful visit's body.
+
+    Visits of a URL are ordered by (fetched_at, body bytes). The order is applied within
+    day buckets per URL, so a URL visited very often is spread over many tasks; the first
+    visit of a bucket is compared with the last visit of the URL's previous bucket,
+    found from one summary row per bucket.
+    """
     r = distinct_responses(spark, folder, "url", "sitename", "status", "fetched_at", "body")
-    ok = r.where(is_successful(F.col("status")))
-    order = Window.partitionBy("url").orderBy("fetched_at", "body")
+    ok = r.where(is_successful(F.col("status"))).select(
+        "url", "sitename", "fetched_at", "body", F.date_trunc("day", "fetched_at").alias("b"))
+    order = Window.partitionBy("url", "b").orderBy("fetched_at", "body")
     visits = ok.select(
-        "url", "sitename", "fetched_at", F.sha2("body", 256).alias("h"),
+        "url", "sitename", "b", "fetched_at", F.sha2("body", 256).alias("h"),
         F.length("body").cast("long").alias("n"),
-        F.lag("fetched_at").over(order).alias("previous_at"),
+        F.row_number().over(order).alias("rn"),
+        F.lag("fetched_at").over(order).alias("prev_at"),
         F.lag(F.sha2("body", 256)).over(order).alias("prev_h"),
         F.lag(F.length("body").cast("long")).over(order).alias("prev_n"))
-    changed = visits.where(F.col("prev_h").isNotNull() & (F.col("prev_h") != F.col("h")))
-    return changed.select("url", "sitename", "previous_at",
+    last = visits.groupBy("url", "b").agg(
+        F.max_by(F.struct("fetched_at", "h", "n"), "rn").alias("last"))
+    url_order = Window.partitionBy("url").orderBy("b")
+    carried = last.select("url", "b", F.lag("last").over(url_order).alias("carry"))
+    joined = visits.join(carried, ["url", "b"], "left")
+    first = F.col("rn") == 1
+    prev_at = F.when(first, F.col("carry.fetched_at")).otherwise(F.col("prev_at"))
+    prev_h = F.when(first, F.col("carry.h")).otherwise(F.col("prev_h"))
+    prev_n = F.when(first, F.col("carry.n")).otherwise(F.col("prev_n"))
+    changed = joined.where(prev_h.isNotNull() & (prev_h != F.col("h")))
+    return changed.select("url", "sitename", prev_at.alias("previous_at"),
                           F.col("fetched_at").alias("changed_at"),
-                          F.col("prev_n").alias("bytes_before"),
-                          F.col("n").alias("bytes_after"))
+                          prev_n.alias("bytes_before"), F.col("n").alias("bytes_after"))
 
 
 def response_size_stats(spark: SparkSession, folder: str) -> DataFrame:
