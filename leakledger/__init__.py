@@ -9,3 +9,19 @@ HTML parsing, JSON line parsing, URL resolution and Unicode normalisation.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers need not import it.
+
+    A job may be started from any folder, with the package on the driver's path only;
+    the UDFs and the helpers they call then travel with the task.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
