@@ -226,13 +226,25 @@ def body_size_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def top_request_urls(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The k most requested URLs per UTC day (ties by URL), repeats counted."""
+def top_request_urls(spark: SparkSession, folder: str, k: int = 10,
+                     buckets: int = 64) -> DataFrame:
+    """The k most requested URLs per UTC day (ties by URL), repeats counted.
+
+    A busy day can hold a large share of all distinct URLs, so the URLs of a day are
+    first ranked inside hash buckets and only each bucket's k best meet in the final
+    per-day ranking. Every URL of a day's top k is in its bucket's top k, so the
+    result is exact.
+    """
     r = load(spark, folder, "responses")
     counts = r.groupBy(F.to_date("fetched_at").alias("day"), "request_url") \
         .agg(F.count(F.lit(1)).alias("rows"))
-    order = Window.partitionBy("day").orderBy(F.desc("rows"), "request_url")
-    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    by_rows = [F.desc("rows"), "request_url"]
+    bucketed = counts.withColumn("b", F.pmod(F.xxhash64("request_url"), F.lit(buckets)))
+    local = bucketed.withColumn(
+        "r", F.row_number().over(Window.partitionBy("day", "b").orderBy(*by_rows)))
+    short = local.where(F.col("r") <= k)
+    ranked = short.withColumn(
+        "rank", F.row_number().over(Window.partitionBy("day").orderBy(*by_rows)).cast("int"))
     return ranked.where(F.col("rank") <= k).select("day", "rank", "request_url", "rows")
 
 
