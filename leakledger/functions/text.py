@@ -64,3 +64,13 @@ def strip_link_marker(text: Column, marker: str = "[[!;;;;") -> Column:
 
 def empty_if_null(col: Column) -> Column:
     return F.coalesce(col, F.lit(""))
+
+
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A-Z only; other characters, non-ASCII letters included, stay as they are.
+
+    Host names and header names compare without ASCII case, as the protocols define
+    it; Unicode lower-casing would also fold characters those rules leave alone.
+    """
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+

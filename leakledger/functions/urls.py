@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from leakledger.functions.text import ascii_lower
+
 # The authority: after the scheme's '//' up to the first '/', '?' or '#'.
 AUTHORITY = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//([^/?#]*)"
 
@@ -24,7 +26,7 @@ def url_host(url: Column) -> Column:
     authority = url_authority(url)
     without_user = F.regexp_replace(authority, r"^.*@", "")
     without_port = F.regexp_replace(without_user, r":[^:\]]*$", "")
-    return F.lower(without_port)
+    return ascii_lower(without_port)
 
 
 def website_host(url: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from leakledger.functions.ids import capture_id
-from leakledger.functions.text import utf8_text
+from leakledger.functions.text import ascii_lower, utf8_text
 from leakledger.functions.urls import url_authority, url_host
 from leakledger.operators.captures import is_successful
 from leakledger.operators.joins import small_side
@@ -42,7 +42,7 @@ def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     entries = r.select("_row", "sitename", F.explode(F.map_entries("headers")).alias("h"))
     first = F.try_element_at(F.col("h.value"), F.lit(1))
     flagged = entries.select(
-        "_row", "sitename", F.lower(F.col("h.key")).alias("name"),
+        "_row", "sitename", ascii_lower(F.col("h.key")).alias("name"),
         (F.coalesce(F.size("h.value"), F.lit(0)) >= 2).alias("multi"),
         (F.coalesce(F.size("h.value"), F.lit(0)) == 0).alias("empty"),
         (first.isNotNull() & ~F.is_valid_utf8(first.cast("string"))).alias("bad"))
@@ -68,7 +68,7 @@ def domain_rotation(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     seeded = (load(spark, folder, "seeds").where(F.col("domain").isNotNull())
-              .select("sitename", F.lower("domain").alias("host")).distinct()
+              .select("sitename", ascii_lower(F.col("domain")).alias("host")).distinct()
               .withColumn("seeded", F.lit(True)))
     return hosts.join(small_side(seeded), ["sitename", "host"], "left").select(
         "sitename", "host", "rows", "first_seen", "last_seen",
@@ -332,6 +332,35 @@ SELECT sitename,
 FROM responses GROUP BY 1, 2
 """
 
+HOSTS_BY_SITE_SQL = """
+WITH h AS (
+  SELECT sitename, fetched_at,
+         translate(regexp_replace(regexp_replace(
+             regexp_extract(url, '^(?:[A-Za-z][A-Za-z0-9+.\\-]*:)?//([^/?#]*)', 1),
+             '^.*@', ''), ':[^:\\]]*$', ''),
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+  FROM responses)
+SELECT sitename, host, count(*) AS rows, min(fetched_at) AS first_seen,
+       max(fetched_at) AS last_seen,
+       EXISTS (SELECT 1 FROM seeds s WHERE s.sitename = h.sitename
+               AND translate(s.domain, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                             'abcdefghijklmnopqrstuvwxyz') = h.host) AS seeded
+FROM h GROUP BY sitename, host
+"""
+
+HEADER_INVENTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+n AS (SELECT row_number() OVER () AS rid, sitename, headers FROM d),
+e AS (SELECT rid, sitename, unnest(map_entries(headers)) AS h FROM n)
+SELECT translate(h.key, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name,
+       count(DISTINCT rid) AS rows, count(DISTINCT sitename) AS sites,
+       count(*) FILTER (WHERE coalesce(len(h.value), 0) >= 2) AS multi,
+       count(*) FILTER (WHERE coalesce(len(h.value), 0) = 0) AS empty,
+       count(*) FILTER (WHERE h.value[1] IS NOT NULL AND try(decode(h.value[1])) IS NULL)
+         AS bad_utf8
+FROM e GROUP BY 1
+"""
+
 SITE_STATUS_DAILY_SQL = """
 SELECT sitename, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS responses,
        count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS ok,
