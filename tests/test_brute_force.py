@@ -218,6 +218,28 @@ def test_victim_registry_and_clusters(spark, folder):
     assert clusters == want
 
 
+def test_registry_rollups(spark, folder):
+    reg = victims.victim_registry(spark, folder).collect()
+    by_key = defaultdict(list)
+    for r in reg:
+        by_key[r.company_key].append(r)
+    want = {k: (len(rs), sorted(r.sitename for r in rs), min(_ts(r.first_seen) for r in rs))
+            for k, rs in by_key.items() if len(rs) >= 2}
+    got = {r.company_key: (r.sites, list(r.site_list), _ts(r.first_seen))
+           for r in victims.victims_cross_site(spark, folder).collect()}
+    assert got == want
+    days = defaultdict(int)
+    for r in reg:
+        days[(r.sitename, _ts(r.first_seen).date())] += 1
+    want_days = {}
+    for (site, day), n in days.items():
+        total = sum(m for (s, d), m in days.items() if s == site and d <= day)
+        want_days[(site, day)] = (n, total)
+    got_days = {(r.sitename, r.day): (r.new_victims, r.running_total)
+                for r in victims.new_victims_per_day(spark, folder).collect()}
+    assert got_days == want_days
+
+
 def test_sampling_and_sketches(spark, folder):
     files = pd.read_parquet(f"{folder}/raw_files.parquet", columns=["path"])
     caps = files[files.path.str.match(r"^data/raw/[^/]+/[^/]+/[^/]+/[^/]{2}/[0-9a-f]{64}$")]
