@@ -63,3 +63,72 @@ def test_redaction_idempotent_and_agrees_with_python(spark, text):
         .select(collapse_whitespace(collapse_whitespace(F.col("v"))).alias("a"),
                 collapse_whitespace(F.col("v")).alias("b")).first()
     assert collapsed.a == collapsed.b
+
+
+def _scan_redact(text, mode):
+    """Address redaction by a plain left-to-right scan of the rule, without regexes."""
+    stop = set(".@ \t\n\x0b\f\r") | (set("<>\"'") if mode == "markup" else set())
+
+    def is_c(ch):
+        return ch not in stop
+
+    n = len(text)
+
+    def run(k):
+        while k < n and is_c(text[k]):
+            k += 1
+        return k
+
+    def dotted(k):
+        groups = 0
+        while k < n and text[k] == ".":
+            after = run(k + 1)
+            if after == k + 1:
+                break
+            k, groups = after, groups + 1
+        return k, groups
+
+    def address_end(i):
+        k = run(i)
+        if k == i:
+            return None
+        k, _ = dotted(k)
+        if k >= n or text[k] != "@":
+            return None
+        start = k + 1
+        k = run(start)
+        if k == start:
+            return None
+        k, groups = dotted(k)
+        return k if groups >= 1 else None
+
+    out, count, i = [], 0, 0
+    while i < n:
+        after_c = i >= 1 and is_c(text[i - 1])
+        after_c_dot = i >= 2 and text[i - 1] == "." and is_c(text[i - 2])
+        end = None if (after_c or after_c_dot) else address_end(i)
+        if end is not None:
+            out.append(" ")
+            count += 1
+            i = end
+        else:
+            out.append(text[i])
+            i += 1
+    return "".join(out), count
+
+
+@settings(max_examples=60, deadline=None)
+@given(st.text(alphabet="ab.@ \t\n<>\"'xé", max_size=48), st.sampled_from(["markup", "token"]))
+def test_redaction_matches_a_plain_scan(spark, text, mode):
+    want_text, want_count = _scan_redact(text, mode)
+    got = spark.createDataFrame([(text,)], "v string").select(
+        redact_emails(F.col("v"), mode).alias("t"), count_emails(F.col("v"), mode).alias("n")).first()
+    assert (got.t, got.n) == (want_text, want_count)
+
+
+def test_plain_scan_examples():
+    # addresses are made up for the test
+    assert _scan_redact("mail a.b@c.d now", "markup") == ("mail   now", 1)
+    assert _scan_redact("root@localhost", "markup") == ("root@localhost", 0)
+    assert _scan_redact("<a>x@y.z</a>", "markup") == ("<a> </a>", 1)
+    assert _scan_redact("<a>x@y.z</a>", "token") == (" ", 1)
