@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leakledger.functions.companies import company_key_text
 from leakledger.operators import links as L
-from leakledger.plans import crawl, monitoring, store, victims
+from leakledger.plans import crawl, monitoring, notices, store, victims
 from leakledger.plans.common import load
 from conftest import data_dir
 
@@ -305,3 +305,84 @@ def test_raw_store_validation(spark, folder):
     got = {r.path: r.reason for r in store.raw_store_validation(spark, folder).collect()}
     assert got == want
     assert hashlib.sha256(b"").hexdigest()
+
+
+def _iso(text):
+    """ISO text with zero to six fraction digits as a naive UTC datetime, else None."""
+    import re
+    if not isinstance(text, str):
+        return None
+    m = re.fullmatch(r"(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(?:\.(\d{1,6}))?", text)
+    if not m:
+        return None
+    try:
+        base = dt.datetime.fromisoformat(f"{m.group(1)}T{m.group(2)}")
+    except ValueError:
+        return None
+    return base.replace(microsecond=int((m.group(3) or "0").ljust(6, "0")))
+
+
+def test_flatten_headers(spark, folder):
+    df = pd.read_parquet(f"{folder}/responses.parquet")
+    want = []
+    for r in df.itertuples():
+        for name, values in (r.headers if r.headers is not None else []):
+            first = bytes(values[0]).decode("utf-8", "replace") \
+                if values is not None and len(values) else None
+            want.append((r.crawl_id, r.url, _ts(r.fetched_at), name, first,
+                         0 if values is None else len(values)))
+    got = [(r.crawl_id, r.url, _ts(r.fetched_at), r.name, r.value, r.values)
+           for r in monitoring.flatten_headers(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_capture_log_dedupe(spark, folder):
+    log = pd.read_parquet(f"{folder}/capture_log.parquet")
+    groups = defaultdict(list)
+    for r in log.itertuples():
+        groups[r.sha256].append(r)
+    got = {r.sha256: r for r in store.capture_log_dedupe(spark, folder).collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        times = [_iso(r.timestamp_store) for r in rows]
+        known = [t for t in times if t is not None]
+        best = min(known) if known else None
+        kept = [r for r, t in zip(rows, times) if t == best] if known else rows
+        g = got[key]
+        assert g.copies == len(rows)
+        assert _ts(g.store_time) == best
+        assert g.timestamp in {r.timestamp for r in kept}
+        assert (g.request_url, g.status_code) in {
+            (r.request["url"], r.response["status_code"]) for r in kept}
+
+
+def test_email_exposure_by_site(spark, folder):
+    from test_text import _scan_redact
+    files = pd.read_parquet(f"{folder}/raw_files.parquet")
+    prof = pd.read_parquet(f"{folder}/site_profiles.parquet")
+    html = set(prof[prof.data_type == "html"].sitename)
+    import re
+    want = defaultdict(lambda: [0, 0, 0])
+    for r in files.itertuples():
+        m = re.fullmatch(r"data/raw/([^/]+)/([^/]+)/([^/]+)/[^/]{2}/[0-9a-f]{64}", r.path)
+        if not m or m.group(3) not in html:
+            continue
+        _, n = _scan_redact(bytes(r.content).decode("utf-8", "replace"), "markup")
+        acc = want[(m.group(3), m.group(1))]
+        acc[0] += 1
+        acc[1] += n > 0
+        acc[2] += n
+    got = {(r.sitename, r.date): [r.pages, r.pages_with_email, r.addresses]
+           for r in notices.email_exposure_by_site(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def test_parse_error_summary(spark, folder):
+    rows = notices.notices_all_sites(spark, folder).select("sitename", "parse_error", "sha256") \
+        .toPandas()
+    rows["parse_error"] = rows.parse_error.fillna("ok")
+    want = {(s, e): (len(g), g.sha256.nunique())
+            for (s, e), g in rows.groupby(["sitename", "parse_error"])}
+    got = {(r.sitename, r.parse_error): (r.rows, r.files)
+           for r in notices.parse_error_summary(spark, folder).collect()}
+    assert got == want
