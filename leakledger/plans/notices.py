@@ -19,8 +19,8 @@ from leakledger.operators.notices import (PROFILE_COLUMNS, clean_page_text,
                                           notices_by_profile, with_profiles)
 from leakledger.plans.common import load, store_files
 from leakledger.schemas import NOTICE_COLUMNS
-from leakledger.sources.sinks import (append_notices, day_done, mark_day_done,
-                                      replace_partitions)
+from leakledger.sources.sinks import (STORE_KEYS, append_notices, clustered_for_write,
+                                      day_done, mark_day_done, replace_partitions)
 
 log = logging.getLogger(__name__)
 
@@ -50,9 +50,10 @@ def redact_emails_job(spark: SparkSession, folder: str, mode: str = "markup",
                        redact_emails(F.col("value"), mode).alias("text"),
                        count_emails(F.col("value"), mode).alias("redactions"))
     if target is not None:
-        pages.select("date", "web_type", "sitename", "sha256",
-                     redact_emails(F.col("value"), mode).alias("text")) \
-            .write.mode("overwrite").partitionBy("date", "web_type", "sitename").parquet(target)
+        redacted = pages.select("date", "web_type", "sitename", "sha256",
+                                redact_emails(F.col("value"), mode).alias("text"))
+        clustered_for_write(redacted, STORE_KEYS) \
+            .write.mode("overwrite").partitionBy(*STORE_KEYS).parquet(target)
     return out
 
 

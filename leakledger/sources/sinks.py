@@ -25,13 +25,20 @@ PARQUET_STORE_SCHEMA = T.StructType([
 STORE_KEYS = ["date", "web_type", "sitename"]
 
 
-def write_raw_store(captures: DataFrame, target: str, mode: str = "append") -> None:
-    """Bodies unchanged, partitioned by day, category and site.
+def clustered_for_write(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows grouped by the output partition keys, with hot keys split over tasks.
 
-    Rows are clustered by the partition keys first, so each task writes few files per
-    partition instead of one per key it happens to hold.
+    The rebalance hint shuffles by the keys, so each task writes few files per output
+    partition; adaptive execution then splits a key holding far more rows than the
+    advisory partition size over several tasks and merges small ones, so one busy day
+    and site is not written by a single task.
     """
-    (captures.repartition(*STORE_KEYS)
+    return df.hint("rebalance", *keys)
+
+
+def write_raw_store(captures: DataFrame, target: str, mode: str = "append") -> None:
+    """Bodies unchanged, partitioned by day, category and site."""
+    (clustered_for_write(captures, STORE_KEYS)
      .write.mode(mode).partitionBy(*STORE_KEYS).parquet(target))
 
 
@@ -57,7 +64,7 @@ def replace_partitions(df: DataFrame, target: str, keys: list[str]) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(*keys).parquet(target)
+        clustered_for_write(df, keys).write.mode("overwrite").partitionBy(*keys).parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
