@@ -12,6 +12,9 @@ from pyspark.sql.functions import pandas_udf
 from leakledger.schemas import FEED_FIELDS
 
 _LINE_BREAK = re.compile(r"\r\n|\r|\n")
+# JSON may escape a lone UTF-16 surrogate (\ud800); it is not a character, so it is
+# replaced by U+FFFD like any other undecodable input.
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 
 FEED_RECORD_TYPE = T.StructType(
     [T.StructField("record_no", T.IntegerType())]
@@ -25,9 +28,11 @@ def _reject_constant(name):
 
 def _field(record: dict, name: str):
     value = record.get(name)
-    if value is None or isinstance(value, str):
-        return value
-    return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if value is None:
+        return None
+    if not isinstance(value, str):
+        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return _LONE_SURROGATE.sub("\ufffd", value)
 
 
 def feed_records(text: str | None) -> list[dict]:

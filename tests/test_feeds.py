@@ -50,3 +50,13 @@ def test_record_rules():
     assert recs[2]["parse_error"] == "bad_json"
     assert recs[3]["date"] is None and recs[3]["parse_error"] is None
     assert feed_records("[1, NaN]")[0]["parse_error"] == "bad_json"
+
+
+def test_escaped_lone_surrogate_becomes_replacement_character(spark):
+    # made-up feed line whose name escapes half of a surrogate pair
+    body = '{"name": "a\\ud800b", "title": ["\\udc00"], "desc": "\\ud83d\\ude00"}'
+    recs = feed_records(body)
+    assert recs[0]["name"] == "a�b" and recs[0]["title"] == '["�"]'
+    assert recs[0]["desc"] == "\U0001F600"
+    rows = _notices(spark, [body])
+    assert rows[0].company == "a�b" and rows[0].contents == "\U0001F600"
