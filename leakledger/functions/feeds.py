@@ -58,7 +58,8 @@ def feed_records(text: str | None) -> list[dict]:
             continue
         try:
             value = json.loads(line, parse_constant=_reject_constant)
-        except ValueError:
+        except (ValueError, RecursionError):
+            # RecursionError: nesting deeper than the reader can follow
             emit(None)
             continue
         if isinstance(value, dict):

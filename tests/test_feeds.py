@@ -50,6 +50,8 @@ def test_record_rules():
     assert recs[2]["parse_error"] == "bad_json"
     assert recs[3]["date"] is None and recs[3]["parse_error"] is None
     assert feed_records("[1, NaN]")[0]["parse_error"] == "bad_json"
+    deep = '{"name": ' + "[" * 100_000 + "]" * 100_000 + "}"
+    assert [r["parse_error"] for r in feed_records(deep + "\n{}")] == ["bad_json", None]
 
 
 def test_escaped_lone_surrogate_becomes_replacement_character(spark):
