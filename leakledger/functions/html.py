@@ -65,14 +65,22 @@ class _TreeBuilder(HTMLParser):
         else:
             children.append(node_type(data))
 
+    @staticmethod
+    def _attrs(pairs) -> dict:
+        """Attribute map; a repeated attribute keeps its first value, as HTML parsing does."""
+        out = {}
+        for k, v in pairs:
+            out.setdefault(k, "" if v is None else v)
+        return out
+
     def handle_starttag(self, tag, attrs):
-        element = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, self.open[-1])
+        element = Element(tag, self._attrs(attrs), self.open[-1])
         self.open[-1].children.append(element)
         if tag not in VOID_ELEMENTS:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
-        element = Element(tag, {k: ("" if v is None else v) for k, v in attrs}, self.open[-1])
+        element = Element(tag, self._attrs(attrs), self.open[-1])
         self.open[-1].children.append(element)
 
     def handle_endtag(self, tag):

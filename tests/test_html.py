@@ -100,3 +100,9 @@ def test_html_notices_job(spark):
     assert out["b"].date_upload == "" and out["b"].parse_error == "bad_date"
     assert out["c"].parse_error == "empty_body" and out["c"].company == ""
     assert out["d"].parse_error == "missing_heading" and out["d"].company_url == "https://acme.example"
+
+
+def test_repeated_attribute_keeps_first_value():
+    links = link_targets('<div class="x"><a href="/a" href="/b">t</a></div>', "div.x a",
+                         "http://h.example/")
+    assert links == ["http://h.example/a"]
