@@ -113,6 +113,29 @@ def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
                         is_bad_date(F.col("date_text"), day).alias("bad_date"))
 
 
+def extraction_coverage_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per HTML site and store day: pages, and how many yielded each extracted field.
+
+    Counts pages whose heading and description block were found, whose website and
+    received-date labels matched, and whose date text was readable by the site's date
+    format. When a site changes its page template its selectors stop matching, and the
+    counts for that day fall while pages keep arriving.
+    """
+    pages = _profiled_files(spark, folder, "html")
+    cleaned = pages.select("sitename", "date", *PROFILE_COLUMNS,
+                           clean_page_text(F.col("value")).alias("text"))
+    parsed = extract_detail_fields(cleaned)
+    website, received = F.col("fields.values")[0], F.col("fields.values")[1]
+    readable = normalize_date(received["value"], F.col("date_format")) != ""
+    return parsed.groupBy("sitename", "date").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count(F.when(F.col("fields.heading_found"), 1)).alias("headings"),
+        F.count(F.when(F.col("fields.block_found"), 1)).alias("blocks"),
+        F.count(F.when(website["matched"], 1)).alias("websites"),
+        F.count(F.when(received["matched"], 1)).alias("received_dates"),
+        F.count(F.when(readable, 1)).alias("readable_dates"))
+
+
 # ------------------------------------------------------------ raw store reads
 
 def raw_store_scan(spark: SparkSession, folder: str, date: str | None = None,
@@ -244,7 +267,8 @@ def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["busiest_slice", "email_exposure_by_site", "extract_block_text",
-           "extract_headings", "extract_labelled_values", "html_notices_site_day",
+           "extract_headings", "extract_labelled_values", "extraction_coverage_daily",
+           "html_notices_site_day",
            "json_feed_normalize", "json_feed_records", "json_notices_site_day",
            "normalize_dates", "normalize_page_whitespace", "notices_all_sites",
            "notices_backfill_range", "parse_error_summary", "raw_store_scan",

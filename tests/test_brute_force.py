@@ -386,3 +386,54 @@ def test_parse_error_summary(spark, folder):
     got = {(r.sitename, r.parse_error): (r.rows, r.files)
            for r in notices.parse_error_summary(spark, folder).collect()}
     assert got == want
+
+
+def _python_day(text, fmt):
+    """The received-date rule in plain Python: yyyyMMdd of a whole real date, else ''."""
+    import calendar
+    import re
+    value = (text or "").strip(" \t\n\x0b\f\r")
+    if fmt == "d MMMM yyyy":
+        m = re.fullmatch(r"(\d{1,2}) ([A-Za-z]+) (\d{4})", value)
+        months = {name.lower(): i for i, name in enumerate(calendar.month_name) if name}
+        if not m or m.group(2).lower() not in months:
+            return ""
+        parts = (int(m.group(3)), months[m.group(2).lower()], int(m.group(1)))
+    else:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})", value)
+        if not m:
+            return ""
+        parts = tuple(int(g) for g in m.groups())
+    try:
+        return dt.date(*parts).strftime("%Y%m%d")
+    except ValueError:
+        return ""
+
+
+def test_extraction_coverage_daily(spark, folder):
+    import re
+    from leakledger.functions.html import detail_fields
+    from test_text import _scan_redact
+    files = pd.read_parquet(f"{folder}/raw_files.parquet")
+    prof = pd.read_parquet(f"{folder}/site_profiles.parquet").set_index("sitename")
+    want = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for r in files.itertuples():
+        m = re.fullmatch(r"data/raw/([^/]+)/([^/]+)/([^/]+)/[^/]{2}/[0-9a-f]{64}", r.path)
+        if not m or m.group(3) not in prof.index or prof.loc[m.group(3)].data_type != "html":
+            continue
+        p = prof.loc[m.group(3)]
+        text, _ = _scan_redact(bytes(r.content).decode("utf-8", "replace"), "markup")
+        text = re.sub(r"[ \t\n\x0b\f\r]+", " ", text).strip(" ")
+        f = detail_fields(text, p.heading_selector, p.block_selector,
+                          [p.url_label, p.date_label], False)
+        acc = want[(m.group(3), m.group(1))]
+        acc[0] += 1
+        acc[1] += bool(f["heading_found"])
+        acc[2] += bool(f["block_found"])
+        acc[3] += bool(f["values"][0]["matched"])
+        acc[4] += bool(f["values"][1]["matched"])
+        acc[5] += _python_day(f["values"][1]["value"], p.date_format) != ""
+    got = {(r.sitename, r.date): [r.pages, r.headings, r.blocks, r.websites,
+                                  r.received_dates, r.readable_dates]
+           for r in notices.extraction_coverage_daily(spark, folder).collect()}
+    assert got == dict(want)
