@@ -3,7 +3,7 @@
 Labels are the crawl's own page kinds (landing, listing, item). Features come from the
 body alone: hashed counts of its words and markup names, plus its size and whether it
 is empty or looks like JSON. A multinomial logistic regression is trained with Spark ML
-on responses visited before a cut-off day and measured on those from that day on.
+on the responses visited first and measured on those visited later.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from leakledger.sources.raw_store import capture_files
 log = logging.getLogger(__name__)
 
 KINDS = ["landing", "listing", "item"]
-DEFAULT_CUTOFF = "2024-03-01"
+# Share of labelled responses, oldest first, that the model is trained on by default.
+TRAIN_SHARE = 0.8
 
 
 def body_features(df: DataFrame, body_col: str = "body") -> DataFrame:
@@ -71,11 +72,22 @@ def labelled_responses(spark: SparkSession, folder: str) -> DataFrame:
     return body_features(ok).withColumn("label", kind_label(F.col("kind")))
 
 
-def train_page_kind_model(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
+def time_cutoff(data: DataFrame, share: float = TRAIN_SHARE):
+    """The visit time before which about `share` of the rows lie (approximate quantile)."""
+    seconds = data.agg(F.percentile_approx(F.unix_seconds("fetched_at"), share, 10_000)).first()[0]
+    return F.timestamp_seconds(F.lit(seconds)) if seconds is not None else F.current_timestamp()
+
+
+def train_page_kind_model(spark: SparkSession, folder: str, cutoff: str | None = None,
                           model_path: str | None = None) -> tuple[PipelineModel, float]:
-    """Fit on responses before cutoff, measure accuracy on the rest, save the model."""
+    """Fit on responses visited before cutoff, measure accuracy on the rest, save the model.
+
+    Without a cutoff, the oldest TRAIN_SHARE of the labelled responses are the training
+    rows, so the model is always measured on pages visited after those it learned from.
+    """
     data = labelled_responses(spark, folder)
-    before = F.col("fetched_at") < F.to_timestamp(F.lit(cutoff))
+    limit = F.to_timestamp(F.lit(cutoff)) if cutoff is not None else time_cutoff(data)
+    before = F.col("fetched_at") < limit
     # The optimiser passes over the training rows many times: keep them materialised.
     train = data.where(before).select("text", "log_size", "is_empty", "is_json", "label") \
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -102,7 +114,7 @@ def predict_page_kinds(model: PipelineModel, pages: DataFrame) -> DataFrame:
         F.array_max(probs).alias("confidence"))
 
 
-def page_kind_classifier(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF,
+def page_kind_classifier(spark: SparkSession, folder: str, cutoff: str | None = None,
                          model_path: str | None = None) -> DataFrame:
     """Predicted kind of every capture file of the raw store.
 
