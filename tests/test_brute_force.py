@@ -437,3 +437,73 @@ def test_extraction_coverage_daily(spark, folder):
                                   r.received_dates, r.readable_dates]
            for r in notices.extraction_coverage_daily(spark, folder).collect()}
     assert got == dict(want)
+
+
+def _feed_rows(text):
+    """Feed records by the line rules, written out directly with the json module."""
+    import json
+    import re
+
+    def bad(_):
+        raise ValueError("not JSON")
+
+    fields = ["name", "title", "content", "desc", "url", "date"]
+
+    def value(v):
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+    rows = []
+    for line in re.split(r"\r\n|\r|\n", text):
+        if line.strip(" \t") == "":
+            continue
+        try:
+            parsed = json.loads(line, parse_constant=bad)
+        except ValueError:
+            rows.append(None)
+            continue
+        items = parsed if isinstance(parsed, list) else [parsed]
+        rows.extend(i if isinstance(i, dict) else None for i in items)
+    out = []
+    for n, rec in enumerate(rows, start=1):
+        if rec is None:
+            out.append((n, *([None] * 6), "bad_json"))
+        else:
+            out.append((n, *[value(rec.get(f)) for f in fields], None))
+    return out
+
+
+def test_json_feed_records(spark, folder):
+    import re
+    files = pd.read_parquet(f"{folder}/raw_files.parquet")
+    prof = pd.read_parquet(f"{folder}/site_profiles.parquet")
+    json_sites = set(prof[prof.data_type == "json"].sitename)
+    want = []
+    for r in files.itertuples():
+        m = re.fullmatch(r"data/raw/[^/]+/[^/]+/([^/]+)/[^/]{2}/([0-9a-f]{64})", r.path)
+        if not m or m.group(1) not in json_sites:
+            continue
+        if len(r.content) == 0:
+            want.append((m.group(2), m.group(1), 1, *([None] * 6), "empty_body"))
+            continue
+        text = bytes(r.content).decode("utf-8", "replace")
+        want.extend((m.group(2), m.group(1), *row) for row in _feed_rows(text))
+    got = [tuple(r) for r in notices.json_feed_records(spark, folder).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_normalize_dates(spark, folder):
+    got = notices.normalize_dates(spark, folder).collect()
+    prof = pd.read_parquet(f"{folder}/site_profiles.parquet").set_index("sitename")
+    files = pd.read_parquet(f"{folder}/raw_files.parquet", columns=["path"])
+    parts = files.path.str.split("/")
+    fmt_of = {}
+    for sha, site in zip(parts.str[-1], parts.str[4]):
+        if site in prof.index:
+            fmt_of.setdefault(sha, set()).add(prof.loc[site].date_format)
+    assert got
+    for r in got:
+        trimmed = (r.date_text or "").strip(" \t\n\x0b\f\r")
+        assert r.date_upload in {_python_day(r.date_text, f) for f in fmt_of[r.sha256]}
+        assert r.bad_date == (trimmed != "" and r.date_upload == "")
