@@ -507,3 +507,32 @@ def test_normalize_dates(spark, folder):
         trimmed = (r.date_text or "").strip(" \t\n\x0b\f\r")
         assert r.date_upload in {_python_day(r.date_text, f) for f in fmt_of[r.sha256]}
         assert r.bad_date == (trimmed != "" and r.date_upload == "")
+
+
+def test_pager_depth_trend(spark, folder):
+    import re
+    from leakledger.functions.html import direct_texts
+    df = _responses(folder).drop_duplicates("rowkey")
+    rules = pd.read_parquet(f"{folder}/site_rules.parquet")
+    pager = rules[(rules.kind == "landing") & (rules.strategy == "last_page")]
+    selector = dict(zip(pager.sitename, pager.selector))
+    want = defaultdict(lambda: [0, 0, None, None])
+    for r in df.itertuples():
+        if r.kind != "landing" or not 200 <= r.status <= 299 or r.sitename not in selector:
+            continue
+        labels = direct_texts(bytes(r.body).decode("utf-8", "replace"), selector[r.sitename])
+        last = None
+        if labels:
+            text = labels[-1].strip(" \t\n\x0b\f\r")
+            if re.fullmatch(r"[+-]?[0-9]+", text) and -2**31 <= int(text) < 2**31:
+                last = int(text)
+        acc = want[(r.sitename, _ts(r.fetched_at).date())]
+        acc[0] += 1
+        if last is None:
+            acc[1] += 1
+        else:
+            acc[2] = last if acc[2] is None else min(acc[2], last)
+            acc[3] = last if acc[3] is None else max(acc[3], last)
+    got = {(r.sitename, r.day): [r.pages, r.unreadable, r.min_last, r.max_last]
+           for r in crawl.pager_depth_trend(spark, folder).collect()}
+    assert got == dict(want)
