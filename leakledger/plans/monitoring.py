@@ -105,11 +105,11 @@ def site_outages(spark: SparkSession, folder: str) -> DataFrame:
     return outage_runs(r)
 
 
-def outage_runs(rows: DataFrame, bucket: str = "day") -> DataFrame:
+def outage_runs(rows: DataFrame, bucket: str = "hour") -> DataFrame:
     """Maximal runs of two or more consecutive 5xx rows per site.
 
     rows: sitename, fetched_at, url, status. Each site's rows are cut into time buckets
-    (days by default) and runs are found inside a bucket with windows over that bucket
+    (hours by default) and runs are found inside a bucket with windows over that bucket
     only, so a site holding a large share of all rows is spread over many tasks. Runs
     touching a bucket edge are then stitched across consecutive buckets; only those
     edge runs (at most two per bucket) and one summary row per bucket take part.
