@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -57,3 +57,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write df as Parquet to a fresh folder under the checkpoint root and read it back.
+
+    Cuts the lineage like a checkpoint and survives lost executors, since the folder is
+    the cluster's shared checkpoint storage. Unlike a checkpoint, the re-read table
+    carries its real size, so the planner's size estimates (a join is estimated as the
+    product of its inputs) do not compound from one round of an iterative job to the
+    next.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
