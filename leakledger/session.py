@@ -59,15 +59,27 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def scratch_table(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write df as Parquet to a fresh folder under the checkpoint root and read it back.
 
     Cuts the lineage like a checkpoint and survives lost executors, since the folder is
     the cluster's shared checkpoint storage. Unlike a checkpoint, the re-read table
     carries its real size, so the planner's size estimates (a join is estimated as the
     product of its inputs) do not compound from one round of an iterative job to the
-    next.
+    next. Returns the table and its folder, which drop_scratch removes once unused.
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """scratch_table without the folder name, for tables kept until the job ends."""
+    return scratch_table(df, purpose)[0]
+
+
+def drop_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a folder that scratch_table made in this run and nothing reads any more."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
