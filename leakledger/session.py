@@ -38,12 +38,17 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
-    On a cluster this setting names shared storage and is used as is. Only when it is
-    unset (a local session, a test) is a private folder made and recorded in the session.
+    On a cluster this setting names shared storage and is used as is; if it is unset
+    there, the job stops with an error rather than write state to one machine's disk.
+    Only a local session (a test, a laptop run) without it gets a private folder, which
+    is recorded in the session.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"{CHECKPOINT_KEY} must name shared storage (HDFS, S3, ...) "
+                               "for jobs that checkpoint or keep intermediate tables")
         root = tempfile.mkdtemp(prefix="leakledger-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
