@@ -73,15 +73,21 @@ def _batch_time():
 
 
 def start_capture_store(responses: DataFrame, out_root: str,
-                        trigger: str = "60 seconds") -> StreamingQuery:
+                        trigger: str = "60 seconds", write_buckets: int = 4) -> StreamingQuery:
     """Bodies of new captures, appended to the raw store partitioned by day/category/site.
 
     The store rows also carry each capture's metadata document, which the metadata-log
     query reads back from this sink, so a document is never logged before its body.
+    Each micro-batch is clustered by (day, category, site) and one of write_buckets
+    buckets of the capture id before the sink, so a batch writes at most write_buckets
+    files per store folder instead of one per task, and a busy day and site is still
+    written by several tasks (adaptive execution does not run inside streams).
     """
     captures = build_captures(without_redeliveries(responses))
     rows = captures.select(*[c for c in CAPTURE_COLUMNS if c not in ("raw_path",)],
                            "fetched_at", "meta", "body")
+    bucket = F.pmod(F.xxhash64(F.col("sha256")), F.lit(write_buckets))
+    rows = rows.repartition(F.col("date"), F.col("web_type"), F.col("sitename"), bucket)
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .partitionBy("date", "web_type", "sitename")
               .option("checkpointLocation", f"{out_root}/_checkpoints/store")
