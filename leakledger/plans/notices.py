@@ -18,6 +18,7 @@ from leakledger.operators.notices import (PROFILE_COLUMNS, clean_page_text,
                                           json_notices, normalize_feed_records,
                                           notices_by_profile, with_profiles)
 from leakledger.plans.common import load, store_files
+from leakledger.sources.raw_store import STORE_PREFIX, capture_files
 from leakledger.schemas import NOTICE_COLUMNS
 from leakledger.sources.sinks import (STORE_KEYS, append_notices, clustered_for_write,
                                       day_done, mark_day_done, replace_partitions)
@@ -216,7 +217,6 @@ def json_notices_site_day(spark: SparkSession, folder: str, date: str | None = N
 def busiest_slice(spark: SparkSession, folder: str, data_type: str,
                   web_type: str = "ransomware") -> tuple[str, str]:
     """(date, sitename) of the store slice with most capture files among sites of a type."""
-    from leakledger.sources.raw_store import capture_files
     files = capture_files(load(spark, folder, "raw_files").select("path")) \
         .select("date", "sitename", "web_type")
     prof = load(spark, folder, "site_profiles").where(F.col("data_type") == data_type)
@@ -236,6 +236,22 @@ def notices_all_sites(spark: SparkSession, folder: str, stored_at=None,
     return out
 
 
+def _store_range(spark: SparkSession, folder: str, from_date: str, to_date: str) -> DataFrame:
+    """Capture files whose path day lies in [from_date, to_date], with decoded text.
+
+    For yyyyMMdd bounds a path range is applied first, which the Parquet scan can use
+    to skip data: every path of a day in range sorts at or after 'data/raw/<from>' and
+    before 'data/raw/<to>0', since '/' sorts before every digit. The exact day test
+    follows.
+    """
+    raw = load(spark, folder, "raw_files")
+    if from_date.isdigit() and to_date.isdigit():
+        raw = raw.where((F.col("path") >= f"{STORE_PREFIX}/{from_date}")
+                        & (F.col("path") < f"{STORE_PREFIX}/{to_date}0"))
+    files = capture_files(raw).where(F.col("date").between(from_date, to_date))
+    return files.withColumn("value", utf8_text(F.col("content"))).drop("content")
+
+
 def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "00000000",
                            to_date: str = "99999999", target: str | None = None) -> DataFrame:
     """Notices of the capture files whose store day lies in [from_date, to_date].
@@ -244,7 +260,7 @@ def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "0
     partition overwrite), so re-running or resuming leaves the same table and days
     outside the range are untouched.
     """
-    files = store_files(spark, folder).where(F.col("date").between(from_date, to_date))
+    files = _store_range(spark, folder, from_date, to_date)
     profiles = load(spark, folder, "site_profiles")
     out = notices_by_profile(files, profiles, keep=("date",))
     if target is not None:
@@ -252,7 +268,8 @@ def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "0
         for day in days:
             if day_done(target, day):
                 continue
-            day_rows = notices_by_profile(files.where(F.col("date") == day), profiles,
+            # each day reads only its own folder of the store (a path prefix the scan uses)
+            day_rows = notices_by_profile(store_files(spark, folder, date=day), profiles,
                                           keep=("date",))
             replace_partitions(day_rows, target, ["date"])
             mark_day_done(target, day)
