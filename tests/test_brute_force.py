@@ -536,3 +536,29 @@ def test_pager_depth_trend(spark, folder):
     got = {(r.sitename, r.day): [r.pages, r.unreadable, r.min_last, r.max_last]
            for r in crawl.pager_depth_trend(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_disclosure_lag_by_site(spark, folder):
+    import math
+    import re
+    rows = pd.DataFrame([r.asDict() for r in victims.victim_input(spark, folder).collect()])
+    per_site = defaultdict(list)
+    for (site, key), g in rows.groupby(["sitename", "company_key"]):
+        seen = [_ts(x) for x in g.seen if _ts(x) is not None]
+        days = []
+        for text in g.date_upload:
+            if isinstance(text, str) and re.fullmatch(r"[0-9]{8}", text):
+                try:
+                    days.append(dt.date(int(text[:4]), int(text[4:6]), int(text[6:])))
+                except ValueError:
+                    pass
+        if seen and days:
+            per_site[site].append((min(seen).date() - min(days)).days)
+    got = {r.sitename: r for r in victims.disclosure_lag_by_site(spark, folder).collect()}
+    assert set(got) == set(per_site)
+    for site, lags in per_site.items():
+        r, ordered = got[site], sorted(lags)
+        assert (r.entries, r.min_lag_days, r.max_lag_days, r.dated_after_seen) == \
+            (len(lags), ordered[0], ordered[-1], sum(x < 0 for x in lags))
+        assert math.isclose(r.avg_lag_days, sum(lags) / len(lags), rel_tol=1e-9)
+        assert r.median_lag_days == ordered[math.ceil(0.5 * len(lags)) - 1]
