@@ -132,3 +132,14 @@ def test_plain_scan_examples():
     assert _scan_redact("root@localhost", "markup") == ("root@localhost", 0)
     assert _scan_redact("<a>x@y.z</a>", "markup") == ("<a> </a>", 1)
     assert _scan_redact("<a>x@y.z</a>", "token") == (" ", 1)
+
+
+def test_ascii_lower_and_host(spark):
+    from leakledger.functions.text import ascii_lower
+    from leakledger.functions.urls import url_host
+    # made-up URLs: user info, port, IPv6 literal and a non-ASCII host
+    df = spark.createDataFrame([("http://User:Pw@WWW.Ex.COM:8080/p",), ("HTTP://[::1]:80/x",),
+                                ("http://ÄBC.Example/",), ("no-authority",)], "u string")
+    out = [tuple(r) for r in df.select(url_host(F.col("u")), ascii_lower(F.col("u"))).collect()]
+    assert [o[0] for o in out] == ["www.ex.com", "[::1]", "Äbc.example", ""]
+    assert out[2][1] == "http://Äbc.example/"
