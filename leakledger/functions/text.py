@@ -33,14 +33,22 @@ def utf8_text(binary_col: Column) -> Column:
     return F.make_valid_utf8(binary_col.cast("string"))
 
 
+def _may_hold_address(text: Column) -> Column:
+    # Every address has an '@'. Most pages have none, and looking for one is far cheaper
+    # than running the pattern, whose look-behinds are tried at every position.
+    return F.instr(text, "@") > 0
+
+
 def redact_emails(text: Column, mode: str = "markup", replacement: str = " ") -> Column:
     """Every email-shaped run replaced by one space; case is kept."""
-    return F.regexp_replace(text, F.lit(email_pattern(mode)), F.lit(replacement))
+    replaced = F.regexp_replace(text, F.lit(email_pattern(mode)), F.lit(replacement))
+    return F.when(_may_hold_address(text), replaced).otherwise(text)
 
 
 def count_emails(text: Column, mode: str = "markup") -> Column:
-    """How many addresses redact_emails would replace."""
-    return F.regexp_count(text, F.lit(email_pattern(mode))).cast("int")
+    """How many addresses redact_emails would replace (NULL for NULL text)."""
+    found = F.regexp_count(text, F.lit(email_pattern(mode))).cast("int")
+    return F.when(_may_hold_address(text), found).when(text.isNotNull(), F.lit(0))
 
 
 def collapse_whitespace(text: Column) -> Column:

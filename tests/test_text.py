@@ -143,3 +143,9 @@ def test_ascii_lower_and_host(spark):
     out = [tuple(r) for r in df.select(url_host(F.col("u")), ascii_lower(F.col("u"))).collect()]
     assert [o[0] for o in out] == ["www.ex.com", "[::1]", "Äbc.example", ""]
     assert out[2][1] == "http://Äbc.example/"
+
+
+def test_redaction_of_null_and_text_without_at(spark):
+    df = spark.createDataFrame([(None,), ("no address here",)], "v string")
+    out = [tuple(r) for r in df.select(redact_emails(F.col("v")), count_emails(F.col("v"))).collect()]
+    assert out == [(None, None), ("no address here", 0)]
