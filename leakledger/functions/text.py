@@ -57,7 +57,8 @@ def collapse_whitespace(text: Column) -> Column:
     No-break and other Unicode spaces are kept. Idempotent.
     """
     collapsed = F.regexp_replace(text, F.lit(WHITESPACE_CLASS + "+"), F.lit(" "))
-    return F.regexp_replace(collapsed, F.lit("^ | $"), F.lit(""))
+    # trim removes U+0020 only, which after collapsing is at most one space at each end
+    return F.trim(collapsed)
 
 
 def strip_line_feeds(text: Column) -> Column:
