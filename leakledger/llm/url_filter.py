@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Characters in an n-gram, and slots they are hashed to.
-ORDERS, SLOTS = (3, 4, 5), 1 << 14
+ORDERS, SLOTS = (3, 4, 5), 1 << 18
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
