@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,6 +13,9 @@ from leakledger.session import materialize
 #: Runs of these count as one space when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
+#: Characters of a text that decide its place before its digest does.
+BEGINNING = 32
+
 _RUNS = ("doc_id long, first_id long, rows long, text_sha256 string, part int, at_edge boolean")
 
 
@@ -28,16 +30,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     part = TaskContext.get().partitionId()
     names = ["doc_id", "first_id", "rows", "text_sha256", "part", "at_edge"]
     kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int32(), pa.bool_()]
-    current, ids, first_run = None, [], True
+    current, digest, ids, first_run = None, None, [], True
 
-    def closed(edge: bool) -> pa.RecordBatch:
+    def closed(edge: bool) -> list[list]:
         n = len(ids)
-        digest = hashlib.sha256(current.encode("utf-8", "replace")).hexdigest()
         return [ids, [ids[0]] * n, [n] * n, [digest] * n, [part] * n, [edge] * n]
 
     for batch in batches:
         done = [[] for _ in names]
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+        for doc_id, text, sha in zip(*(batch.column(i).to_pylist() for i in range(3))):
             if text == current:
                 ids.append(doc_id)
                 continue
@@ -45,7 +46,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for column, values in zip(done, closed(first_run)):
                     column += values
                 first_run = False
-            current, ids = text, [doc_id]
+            current, digest, ids = text, sha, [doc_id]
         yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(done, kinds)], names)
     if ids:
         yield pa.RecordBatch.from_arrays(
@@ -59,18 +60,21 @@ def equal_texts(documents: DataFrame, partitions: int | None = None) -> DataFram
     text is an empty one. The row with the smallest doc_id of a group is kept. Repeated rows
     count one by one; of rows that share text and id, all carry kept.
 
-    Sampled splitters range-partition the rows by text and id, so a text that a third of all
-    rows hold is spread over many tasks; each task sorts its share on disk and compares
+    Sampled splitters range-partition the rows by the text's beginning, its digest and the id,
+    so a text that a third of all rows hold is spread over many tasks, and the sample that
+    reaches the driver holds no whole texts. Each task sorts its share on disk and compares
     neighbours in full. A run cut by a partition's edge is joined up from the at most two
     edge runs of each partition. Those rows hold no text and are written to the checkpoint
     folder first.
     """
     rows = documents.select(
         F.col("doc_id").cast("long").alias("doc_id"),
-        F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ").alias("text"))
+        F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ").alias("text")) \
+        .withColumn("text_sha256", F.sha2("text", 256))
+    order = [F.substring("text", 1, BEGINNING), "text_sha256", "doc_id"]
     count = partitions or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = materialize(
-        rows.repartitionByRange(count, "text", "doc_id").sortWithinPartitions("text", "doc_id")
+        rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
         .mapInArrow(_runs, _RUNS), "equal-texts")
     # at most two runs for each partition
     edges = runs.where("at_edge").groupBy("part", "text_sha256") \
