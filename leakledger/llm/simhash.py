@@ -106,7 +106,9 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     keys = F.array(*(F.struct(F.lit(i).cast("short").alias("choice"),
                               F.col("fp").bitwiseAND(F.lit(m)).alias("bits"))
                      for i, m in enumerate(masks)))
-    buckets = prints.select("fp", F.explode(keys).alias("bucket")) \
+    # fingerprints are few bytes but make many keys: spread them before they multiply
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = prints.repartition(tasks).select("fp", F.explode(keys).alias("bucket")) \
         .groupBy("bucket").agg(F.collect_list("fp").alias("members")) \
         .where(F.size("members") > 1).select(F.sort_array("members").alias("members")).distinct()
 
