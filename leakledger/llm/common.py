@@ -40,14 +40,17 @@ def append_columns(df: DataFrame, column: str, compute: Callable[[list], tuple],
     return df.mapInArrow(run, out)
 
 
-def per_worker(key: str, make: Callable[[], object]) -> object:
+def per_worker(purpose: str, key: str, make: Callable[[], object]) -> object:
     """An object that a Python worker makes once and keeps for all its tasks.
 
+    Each purpose keeps the object of its latest key only.
+
     Functions travel with each task, so their module's globals start anew there; this keeps
     what is slow to make (a tokenizer, a cache of words) in a module of the worker itself.
     """
     kept = sys.modules.setdefault("leakledger_worker_state",
                                   types.ModuleType("leakledger_worker_state"))
-    if key not in kept.__dict__:
-        kept.__dict__[key] = make()
-    return kept.__dict__[key]
+    if kept.__dict__.get(purpose, (None,))[0] != key:
+        kept.__dict__.pop(purpose, None)
+        kept.__dict__[purpose] = (key, make())
+    return kept.__dict__[purpose][1]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leakledger.llm import tokens
 from leakledger.llm.common import append_columns, per_worker
+from leakledger.session import drop_scratch, scratch_table
 
 _BYTE = [bytes([i]) for i in range(256)]
 
@@ -99,11 +100,28 @@ class Lexicon:
         return self.map[self.ids + self.ends[place]:self.ids + self.ends[place + 1]]
 
 
-def frequent_words(documents: DataFrame, limit: int) -> list[str]:
-    """The most frequent words of all texts, each with the white space before it."""
+def frequent_words(documents: DataFrame, limit: int, least: int = 16) -> list[str]:
+    """The most frequent words of all texts, at most limit, each with the white space before it.
+
+    Words found fewer than least times are left out. A histogram of the counts, in steps of
+    an eighth of a power of two, gives the count from which the words fit the limit, so
+    only those reach the driver.
+    """
     words = documents.select(F.explode(F.split("text", tokens.CUT)).alias("word"))
-    return [r["word"] for r in words.where(F.length("word").between(1, tokens.MAX_LENGTH))
-            .groupBy("word").count().orderBy(F.desc("count"), "word").limit(limit).collect()]
+    counts, path = scratch_table(
+        words.where(F.length("word").between(1, tokens.MAX_LENGTH)).groupBy("word").count()
+        .where(F.col("count") >= least), "word-counts")
+    counts = counts.withColumn("step", F.floor(8 * F.log2("count")))
+    from_step, total = None, 0
+    for row in sorted(counts.groupBy("step").agg(F.count("*").alias("n")).collect(), reverse=True):
+        total += row["n"]
+        if total > limit:
+            break
+        from_step = row["step"]
+    found = [] if from_step is None else \
+        [r["word"] for r in counts.where(F.col("step") >= from_step).select("word").collect()]
+    drop_scratch(documents.sparkSession, path)
+    return found
 
 
 def build(documents: DataFrame, tokenizer_path: str, limit: int = 50_000) -> bytes:
@@ -151,7 +169,7 @@ class Codec:
 
 
 def _codec(path: str, sent) -> Codec:
-    return per_worker(f"codec {path} {sent.id}", lambda: Codec(path, sent.value))
+    return per_worker("codec", f"{path} {sent.id}", lambda: Codec(path, sent.value))
 
 
 class _Sent:

@@ -150,7 +150,7 @@ def write_shards(documents: DataFrame, path: str, tokenizer_path: str, end_id: i
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encode = per_worker(f"encoder {tokenizer_path}", lambda: tokens.Encoder(
+        encode = per_worker("encoder", tokenizer_path, lambda: tokens.Encoder(
             tokens.library_encode(tokens.load_tokenizer(tokenizer_path))))
         number, docs, parts, size = TaskContext.get().partitionId() << 32, [], [], 0
 

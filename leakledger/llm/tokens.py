@@ -11,7 +11,9 @@ import numpy as np
 #: Words that one worker remembers, and the longest of them.
 MAX_KNOWN, MAX_LENGTH = 1_000_000, 64
 
-_WIDE_GAP = re.compile(r"\s\s|\0")
+#: White space that rarely occurs, and pairs of the usual kinds.
+_UNUSUAL = ["\0", "  ", " \n", "\n ", "\n\n",
+            *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 #: Pattern of the places where pieces() cuts, for Spark's split().
@@ -29,7 +31,7 @@ def pieces(text: str) -> list[str]:
     A part starts at a space or line feed that follows something else than white space. The
     tokenizer never joins what such a place separates.
     """
-    if _WIDE_GAP.search(text):
+    if any(x in text for x in _UNUSUAL):
         return _WORD_END.split(text)
     return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
@@ -50,6 +52,7 @@ def library_encode(tokenizer) -> Callable[[list[str]], list[bytes]]:
     def encode(words: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
     return encode
 
 
@@ -68,7 +71,10 @@ class Encoder:
             pass
         if len(self.known) > MAX_KNOWN:
             self.known.clear()
-        new = list({p for p in parts if p not in self.known})
-        found = dict(zip(new, self.encode(new)))
-        self.known.update((p, ids) for p, ids in found.items() if len(p) <= MAX_LENGTH)
-        return b"".join([found[p] if p in found else self.known[p] for p in parts])
+        new = list(set(parts).difference(self.known))
+        self.known.update(zip(new, self.encode(new)))
+        ids = b"".join(map(self.known.__getitem__, parts))
+        for part in new:
+            if len(part) > MAX_LENGTH:
+                del self.known[part]
+        return ids
