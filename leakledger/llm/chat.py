@@ -38,15 +38,17 @@ LAYOUTS = (
            "transform(conversations, x -> struct(case x.`from` when 'human' then 'user' "
            "when 'gpt' then 'assistant' else x.`from` end, x.value))"),
     Layout(("prompt", "response"),
-           "array(struct('user', prompt), struct('assistant', response))"),
+           "array(struct('user' as role, prompt as text), "
+           "struct('assistant' as role, response as text))"),
     Layout(("instruction", "output"),
-           "array(struct('user', instruction), struct('assistant', output))"),
+           "array(struct('user' as role, instruction as text), "
+           "struct('assistant' as role, output as text))"),
     Layout(("instruction", "input", "output"),
-           "array(struct('user', concat_ws('\\n\\n', instruction, nullif(input, ''))), "
-           "struct('assistant', output))"),
+           "array(struct('user' as role, concat_ws('\\n\\n', instruction, nullif(input, '')) as text), "
+           "struct('assistant' as role, output as text))"),
     Layout(("system", "prompt", "response"),
-           "array(struct('system', system), struct('user', prompt), "
-           "struct('assistant', response))"),
+           "array(struct('system' as role, system as text), struct('user' as role, prompt as text), "
+           "struct('assistant' as role, response as text))"),
 )
 
 

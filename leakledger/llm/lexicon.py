@@ -132,14 +132,8 @@ def build(documents: DataFrame, tokenizer_path: str, limit: int = 50_000) -> byt
 
 
 def token_bytes(tokenizer) -> list[bytes]:
-    """The bytes that each id stands for.
-
-    Byte-level vocabularies write printable bytes as themselves and the others, in order, as
-    the characters from U+0100 on.
-    """
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(printable)]
-    of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    """The bytes that each id stands for."""
+    of = {c: b for b, c in enumerate(tokens.byte_characters())}
     special = {i for i, t in tokenizer.get_added_tokens_decoder().items()}
     table = [b""] * (max(tokenizer.get_vocab().values()) + 1)
     for token, i in tokenizer.get_vocab().items():

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
-import numpy as np
-
 #: Words that one worker remembers, and the longest of them.
 MAX_KNOWN, MAX_LENGTH = 1_000_000, 64
 
 #: White space that rarely occurs, and pairs of the usual kinds.
 _UNUSUAL = ["\0", "  ", " \n", "\n ", "\n\n",
             *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 _WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
 
 #: Pattern of the places where pieces() cuts, for Spark's split().
@@ -47,11 +47,35 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def byte_characters() -> list[str]:
+    """The character that stands for each byte in byte-level vocabularies: printable bytes
+    are themselves, the others follow in order from U+0100 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return [chr(b if b in printable else next(others)) for b in range(256)]
+
+
 def library_encode(tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encodes words to ids as little-endian unsigned 32-bit integers."""
+    """Encodes words to ids as little-endian unsigned 32-bit integers.
+
+    A plain word goes straight to the tokenizer's merges, and so do the signs after it, as
+    the tokenizer always splits there; all else passes through the whole tokenizer.
+    """
+    merges, written = tokenizer.model, dict(enumerate(byte_characters()))
+
     def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found, others = {}, []
+        for word in words:
+            if plain := _PLAIN.fullmatch(word):
+                ids = [t.id for part in plain.groups() if part for t in merges.tokenize(
+                    part.encode().decode("latin-1").translate(written))]
+                found[word] = array("I", ids).tobytes()
+            else:
+                others.append(word)
+        encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
+        return [found[w] for w in words]
 
     return encode
 
