@@ -15,6 +15,8 @@ def normalize_date(text: Column, fmt: Column | str = "d MMMM yyyy") -> Column:
     'd'. Impossible dates such as 31 February and trailing characters give ''.
     """
     value = trimmed(text)
+    # the parser alone would also take a signed year and a day of three digits
+    value = F.when(~value.rlike(r"\+|^[0-9]{3,}\s*\p{L}"), value)
     if isinstance(fmt, str):
         parsed = F.try_to_date(value, fmt)
     else:

@@ -13,6 +13,7 @@ job needs from that one parse.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -28,7 +29,7 @@ VOID_ELEMENTS = frozenset([
 ])
 
 # Elements whose content is never page text.
-NON_TEXT_ELEMENTS = frozenset(["script", "style", "template"])
+NON_TEXT_ELEMENTS = frozenset(["script", "style"])
 
 _ASCII_SPACE = re.compile(r"[ \t\n\f\r]+")
 
@@ -57,6 +58,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
+        self.open_tags: Counter = Counter()
 
     def _add_text(self, data: str, node_type=str) -> None:
         children = self.open[-1].children
@@ -78,15 +80,25 @@ class _TreeBuilder(HTMLParser):
         self.open[-1].children.append(element)
         if tag not in VOID_ELEMENTS:
             self.open.append(element)
+            self.open_tags[tag] += 1
+
+    def parse_marked_section(self, i, report=1):
+        """A malformed <![...> is a comment up to its '>', and reading goes on after it."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
 
     def handle_startendtag(self, tag, attrs):
         element = Element(tag, self._attrs(attrs), self.open[-1])
         self.open[-1].children.append(element)
 
     def handle_endtag(self, tag):
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
+        # an end tag that closes nothing is ignored without a search
+        while self.open_tags[tag]:
+            closed = self.open.pop().tag
+            self.open_tags[closed] -= 1
+            if closed == tag:
                 return
 
     def handle_data(self, data):
@@ -227,6 +239,31 @@ def node_text(node) -> str:
 
 # ------------------------------------------------------------ field readers
 
+def _first_strongs(block: Element) -> list[tuple[Element, Element]]:
+    """Each p inside the block that holds a strong, in document order, with its first one.
+
+    One walk: a strong is the first of every p around it that has none yet.
+    """
+    found, waiting, stack = {}, [], [(block, iter(block.children))]
+    paragraphs = []
+    while stack:
+        for child in stack[-1][1]:
+            if isinstance(child, Element):
+                if child.tag == "strong":
+                    found.update((id(p), child) for p in waiting)
+                    waiting.clear()
+                elif child.tag == "p":
+                    waiting.append(child)
+                    paragraphs.append(child)
+                stack.append((child, iter(child.children)))
+                break
+        else:
+            closed = stack.pop()[0]
+            if waiting and waiting[-1] is closed:
+                waiting.pop()
+    return [(p, found[id(p)]) for p in paragraphs if id(p) in found]
+
+
 def labelled_value(block: Element | None, label: str, nested_only: bool = False):
     """The value beside the first bold label containing `label` (case-sensitive).
 
@@ -237,13 +274,13 @@ def labelled_value(block: Element | None, label: str, nested_only: bool = False)
     """
     if block is None or label is None:
         return "", False
-    for p in iter_elements(block):
-        if p.tag != "p" or (nested_only and p.parent is block):
-            continue
-        strong = first_match(p, ("strong", (), None))
-        if strong is None or label not in node_text(strong):
+    last = None
+    for p, strong in _first_strongs(block):
+        if nested_only and p.parent is block or strong is last:
             continue
-        return node_text(strong.parent.children[-1]), True
+        last = strong
+        if label in node_text(strong):
+            return node_text(strong.parent.children[-1]), True
     return "", False
 
 

@@ -114,7 +114,7 @@ def predict_page_kinds(model: PipelineModel, pages: DataFrame) -> DataFrame:
         F.array_max(probs).alias("confidence"))
 
 
-def page_kind_classifier(spark: SparkSession, folder: str, cutoff: str | None = None,
+def page_kind_classifier(spark: SparkSession, folder: str, cutoff: str | None = "2024-03-01",
                          model_path: str | None = None) -> DataFrame:
     """Predicted kind of every capture file of the raw store.
 

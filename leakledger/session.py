@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,11 +58,16 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder below the checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
     path = f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
+    make_folder(spark, path)
     return path
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder in whatever file system its path names."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def scratch_table(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     """Write df as Parquet to a fresh folder under the checkpoint root and read it back.
 

@@ -110,9 +110,12 @@ def write_snapshot(df: DataFrame, table_root: str) -> str:
     out = fs.create(staged, True)
     out.write(bytearray(os.path.basename(snapshot).encode("utf-8")))
     out.close()
-    if fs.exists(pointer):
-        fs.delete(pointer, False)
-    fs.rename(staged, pointer)
+    # one step that replaces the old pointer, so no reader or restart finds none
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    qualified = [fs.makeQualified(p) for p in (staged, pointer)]
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        qualified[0].toUri(), spark._jsc.hadoopConfiguration()).rename(*qualified, overwrite)
     return snapshot
 
 

@@ -13,9 +13,11 @@ the resulting table, which is how the jobs are exercised on stored data.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from leakledger.operators.captures import CAPTURE_COLUMNS, build_captures
 from leakledger.operators.notices import notices_by_profile
@@ -26,7 +28,7 @@ from leakledger.plans.victims import (REGISTRY_COLUMNS, keyed_notices, merge_reg
 from leakledger.functions.ids import parse_iso_time, raw_path, visit_timestamp_text
 from leakledger.functions.text import utf8_text
 from leakledger.schemas import NOTICE_COLUMNS, RESPONSES
-from leakledger.session import scratch_dir, use_utc
+from leakledger.session import make_folder, scratch_dir, use_utc
 from leakledger.sources.sinks import read_snapshot
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -72,6 +74,20 @@ def _batch_time():
 # ------------------------------------------------------------ captures
 
 
+def stored_captures(responses: DataFrame) -> DataFrame:
+    """The columns that the capture store keeps for each response."""
+    return build_captures(responses).select(
+        *[c for c in CAPTURE_COLUMNS if c != "raw_path"], "fetched_at", "meta", "body")
+
+
+def store_schema(spark: SparkSession):
+    """Schema of the capture store; declared, so that days and names stay text and an empty
+    store can be read.
+    """
+    none = spark.createDataFrame([], RESPONSES)
+    return StructType([StructField(f.name, f.dataType) for f in stored_captures(none).schema])
+
+
 def start_capture_store(responses: DataFrame, out_root: str,
                         trigger: str = "60 seconds", write_buckets: int = 4) -> StreamingQuery:
     """Bodies of new captures, appended to the raw store partitioned by day/category/site.
@@ -83,9 +99,7 @@ def start_capture_store(responses: DataFrame, out_root: str,
     files per store folder instead of one per task, and a busy day and site is still
     written by several tasks (adaptive execution does not run inside streams).
     """
-    captures = build_captures(without_redeliveries(responses))
-    rows = captures.select(*[c for c in CAPTURE_COLUMNS if c not in ("raw_path",)],
-                           "fetched_at", "meta", "body")
+    rows = stored_captures(without_redeliveries(responses))
     bucket = F.pmod(F.xxhash64(F.col("sha256")), F.lit(write_buckets))
     rows = rows.repartition(F.col("date"), F.col("web_type"), F.col("sitename"), bucket)
     writer = (rows.writeStream.format("parquet").outputMode("append")
@@ -117,8 +131,9 @@ def captures_stream_ingest(spark: SparkSession, source: str, out_root: str,
     store_q = start_capture_store(responses, out_root, trigger)
     if trigger == "availableNow":
         store_q.awaitTermination()
-    schema = spark.read.parquet(f"{out_root}/store").schema
-    meta_q = start_capture_log(spark, out_root, schema, trigger)
+    else:
+        make_folder(spark, f"{out_root}/store")
+    meta_q = start_capture_log(spark, out_root, store_schema(spark), trigger)
     if trigger == "availableNow":
         meta_q.awaitTermination()
     return [store_q, meta_q]
@@ -126,7 +141,7 @@ def captures_stream_ingest(spark: SparkSession, source: str, out_root: str,
 
 def read_captures(spark: SparkSession, out_root: str) -> DataFrame:
     """The flat capture columns of everything the ingest stored."""
-    stored = spark.read.parquet(f"{out_root}/store")
+    stored = spark.read.schema(store_schema(spark)).parquet(f"{out_root}/store")
     return stored.withColumn(
         "raw_path", raw_path(F.col("date"), F.col("web_type"), F.col("sitename"),
                              F.col("sha256"))).select(*CAPTURE_COLUMNS)
@@ -274,10 +289,13 @@ def start_new_victim_alerts(spark: SparkSession, source: str, profiles: DataFram
 
 
 def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table, or None if nothing was stored yet. Any other error is raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def read_alerts(spark: SparkSession, out_root: str) -> DataFrame:

@@ -106,3 +106,18 @@ def test_repeated_attribute_keeps_first_value():
     links = link_targets('<div class="x"><a href="/a" href="/b">t</a></div>', "div.x a",
                          "http://h.example/")
     assert links == ["http://h.example/a"]
+
+
+def test_reading_goes_on_after_a_malformed_declaration():
+    from leakledger.functions.html import node_text, parse_html
+    assert node_text(parse_html("a<![x y]>c<template>d</template>")) == "acd"
+
+
+def test_unclosed_and_stray_tags_take_linear_time():
+    import time
+
+    from leakledger.functions.html import detail_fields
+    start = time.process_time()
+    page = "<div class=b>" + "<p>x" * 50_000 + "</i>" * 50_000 + "<p><strong>website:</strong> y</div>"
+    assert "True" in str(detail_fields(page, "h1", "div.b", ["website:", "other"]))
+    assert time.process_time() - start < 20
