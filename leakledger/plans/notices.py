@@ -21,7 +21,7 @@ from leakledger.plans.common import load, store_files
 from leakledger.sources.raw_store import STORE_PREFIX, capture_files
 from leakledger.schemas import NOTICE_COLUMNS
 from leakledger.sources.sinks import (STORE_KEYS, append_notices, clustered_for_write,
-                                      day_done, mark_day_done, replace_partitions)
+                                      replace_partitions)
 
 log = logging.getLogger(__name__)
 
@@ -256,23 +256,15 @@ def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "0
                            to_date: str = "99999999", target: str | None = None) -> DataFrame:
     """Notices of the capture files whose store day lies in [from_date, to_date].
 
-    With a target partitioned by day, only the days in range are replaced (dynamic
-    partition overwrite), so re-running or resuming leaves the same table and days
-    outside the range are untouched.
+    With a target partitioned by day, one write replaces the days in range that give rows
+    (dynamic partition overwrite). A re-run replaces them again, also after a stop or with
+    changed profiles; days outside the range are untouched.
     """
     files = _store_range(spark, folder, from_date, to_date)
     profiles = load(spark, folder, "site_profiles")
     out = notices_by_profile(files, profiles, keep=("date",))
     if target is not None:
-        days = [r["date"] for r in files.select("date").distinct().orderBy("date").collect()]
-        for day in days:
-            if day_done(target, day):
-                continue
-            # each day reads only its own folder of the store (a path prefix the scan uses)
-            day_rows = notices_by_profile(store_files(spark, folder, date=day), profiles,
-                                          keep=("date",))
-            replace_partitions(day_rows, target, ["date"])
-            mark_day_done(target, day)
+        replace_partitions(out, target, ["date"])
     return out
 
 

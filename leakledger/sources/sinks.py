@@ -76,24 +76,6 @@ def _fs_and_path(spark, path: str):
     return fs, hpath, jvm
 
 
-def _marker(target: str, day: str) -> str:
-    return f"{target.rstrip('/')}/_progress/{day}.done"
-
-
-def day_done(target: str, day: str) -> bool:
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    fs, hpath, _ = _fs_and_path(spark, _marker(target, day))
-    return bool(fs.exists(hpath))
-
-
-def mark_day_done(target: str, day: str) -> None:
-    from pyspark.sql import SparkSession
-    spark = SparkSession.getActiveSession()
-    fs, hpath, _ = _fs_and_path(spark, _marker(target, day))
-    fs.create(hpath, True).close()
-
-
 def write_snapshot(df: DataFrame, table_root: str) -> str:
     """Write df as a new snapshot folder and switch the table's pointer to it.
 
