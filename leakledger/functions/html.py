@@ -21,6 +21,8 @@ import pandas as pd
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from leakledger.functions.urls import resolve_reference
+
 # Elements that never hold content, so never stay open.
 VOID_ELEMENTS = frozenset([
     "area", "base", "basefont", "bgsound", "br", "col", "command", "embed", "frame",
@@ -332,10 +334,7 @@ def link_targets(markup: str | None, selector: str, page_url: str | None) -> lis
         if "href" not in element.attrs:
             continue
         href = element.attrs["href"].strip()
-        try:
-            out.append(urljoin(base, href) if base else href)
-        except ValueError:
-            continue
+        out.append(resolve_reference(base, href))
     return out
 
 
@@ -358,17 +357,10 @@ def rule_fields(markup: str | None, page_url: str | None, strategy: str | None,
             if "href" not in element.attrs:
                 continue
             href = element.attrs["href"].strip()
-            try:
-                links.append(urljoin(base, href) if base else href)
-            except ValueError:
-                continue
+            links.append(resolve_reference(base, href))
     return {"base": base, "labels": labels, "links": links}
 
 
-def page_base(markup: str | None, page_url: str | None) -> str | None:
-    return base_url(parse_html(markup or ""), page_url)
-
-
 # ------------------------------------------------------------------ UDFs
 
 DETAIL_FIELDS_TYPE = T.StructType([
@@ -394,17 +386,6 @@ def detail_fields_udf(markup: pd.Series, heading_selector: pd.Series,
     return pd.DataFrame(rows, columns=[f.name for f in DETAIL_FIELDS_TYPE.fields])
 
 
-@pandas_udf(T.ArrayType(T.StringType()))
-def direct_texts_udf(markup: pd.Series, selector: pd.Series) -> pd.Series:
-    return pd.Series([direct_texts(m, s) for m, s in zip(markup, selector)], dtype=object)
-
-
-@pandas_udf(T.ArrayType(T.StringType()))
-def link_targets_udf(markup: pd.Series, selector: pd.Series, page_url: pd.Series) -> pd.Series:
-    return pd.Series([link_targets(m, s, u) for m, s, u in zip(markup, selector, page_url)],
-                     dtype=object)
-
-
 RULE_FIELDS_TYPE = T.StructType([
     T.StructField("base", T.StringType()),
     T.StructField("labels", T.ArrayType(T.StringType())),
@@ -417,8 +398,3 @@ def rule_fields_udf(markup: pd.Series, page_url: pd.Series, strategy: pd.Series,
                     selector: pd.Series) -> pd.DataFrame:
     rows = [rule_fields(m, u, st, se) for m, u, st, se in zip(markup, page_url, strategy, selector)]
     return pd.DataFrame(rows, columns=["base", "labels", "links"])
-
-
-@pandas_udf(T.StringType())
-def page_base_udf(markup: pd.Series, page_url: pd.Series) -> pd.Series:
-    return pd.Series([page_base(m, u) for m, u in zip(markup, page_url)], dtype=object)

@@ -65,15 +65,19 @@ def canonical_url(url: Column) -> Column:
 
 
 def resolve_reference(base: str | None, ref: str | None) -> str | None:
-    """RFC 3986 resolution of ref against base, as a browser or crawler does."""
-    if ref is None:
-        return None
-    if not base:
+    """RFC 3986 resolution of ref against base, as a browser or crawler does.
+
+    An empty reference is the base without its fragment. A reference with a malformed host
+    is kept as it is written, with the base's scheme if it has none.
+    """
+    if ref is None or not base:
         return ref
+    if not ref:
+        return base.partition("#")[0]
     try:
         return urljoin(base, ref)
     except ValueError:
-        return None
+        return base.partition(":")[0] + ":" + ref if ref.startswith("//") else ref
 
 
 @pandas_udf(T.StringType())

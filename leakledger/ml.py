@@ -67,8 +67,8 @@ def kind_pipeline(num_features: int = 1 << 12) -> Pipeline:
 
 
 def labelled_responses(spark: SparkSession, folder: str) -> DataFrame:
-    r = distinct_responses(spark, folder, "kind", "status", "fetched_at", "body")
-    ok = r.where(is_successful(F.col("status")) & F.col("kind").isin(*KINDS))
+    ok = distinct_responses(spark, folder, "kind", "fetched_at", "body", where=is_successful(
+        F.col("status")) & F.col("kind").isin(*KINDS))
     return body_features(ok).withColumn("label", kind_label(F.col("kind")))
 
 

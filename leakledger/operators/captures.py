@@ -25,6 +25,11 @@ def is_successful(status: Column) -> Column:
     return status.between(200, 299)
 
 
+def is_capture(responses: DataFrame) -> Column:
+    """Successful item responses, the ones that are stored as captures."""
+    return (responses["kind"] == "item") & is_successful(responses["status"])
+
+
 def keep_successful(responses: DataFrame) -> DataFrame:
     return responses.where(is_successful(F.col("status")))
 
@@ -54,7 +59,7 @@ def build_captures(responses: DataFrame) -> DataFrame:
     Keeps the body and a `meta` struct for the metadata log beside the flat columns.
     The session time zone must be UTC.
     """
-    items = responses.where((F.col("kind") == "item") & is_successful(F.col("status")))
+    items = responses.where(is_capture(responses))
     sha = capture_id(F.col("fetched_at"), F.col("url"))
     with_id = items.select("*", sha.alias("sha256"),
                            visit_timestamp_text(F.col("fetched_at")).alias("timestamp"),

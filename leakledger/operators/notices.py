@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from leakledger.functions.dates import is_bad_date, normalize_date
 from leakledger.functions.feeds import FEED_RECORD_TYPE, feed_records_udf
 from leakledger.functions.html import detail_fields_udf
-from leakledger.functions.text import (collapse_whitespace, count_emails, empty_if_null,
-                                       redact_emails, strip_line_feeds, strip_link_marker)
+from leakledger.functions.text import (collapse_whitespace, empty_if_null, redact_emails,
+                                       strip_line_feeds, strip_link_marker)
 from leakledger.operators.joins import small_side, spread
 from leakledger.schemas import FEED_FIELDS, NOTICE_COLUMNS
 
@@ -166,9 +166,3 @@ def notices_by_profile(files: DataFrame, profiles: DataFrame, nested_only: bool
     rows = parsed.select(*keep, F.explode(
         F.when(is_html, F.array(html_notice)).otherwise(feed_notices)).alias("n"))
     return rows.select(*[F.col("n")[c].alias(c) for c in NOTICE_COLUMNS], *keep)
-
-
-def email_counts(pages: DataFrame, mode: str = "markup") -> DataFrame:
-    """Per page: the redacted text and how many addresses were replaced."""
-    return pages.select("*", redact_emails(F.col("value"), mode).alias("text"),
-                        count_emails(F.col("value"), mode).alias("redactions"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakledger.operators.captures import (CAPTURE_COLUMNS, build_captures, meta_rows,
+from leakledger.operators.captures import (CAPTURE_COLUMNS, build_captures, is_capture, meta_rows,
                                            store_rows)
 from leakledger.plans.common import load, row_fingerprint
 from leakledger.plans.notices import stamp
@@ -14,7 +14,8 @@ from leakledger.sources.sinks import append_capture_meta, write_raw_store
 
 def distinct_captures(responses: DataFrame) -> DataFrame:
     """Capture rows of successful item responses, exact repeated rows once."""
-    keyed = responses.withColumn("_row", row_fingerprint(responses)).dropDuplicates(["_row"])
+    items = responses.where(is_capture(responses))
+    keyed = items.withColumn("_row", row_fingerprint(items)).dropDuplicates(["_row"])
     return build_captures(keyed.drop("_row"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakledger.session import use_utc
@@ -16,14 +16,19 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def distinct_responses(spark: SparkSession, folder: str, *columns: str,
-                       keep_key: bool = False) -> DataFrame:
-    """Responses with exact repeated rows counted once.
+                       where: Column | None = None, keep_key: bool = False) -> DataFrame:
+    """Responses with exact repeated rows counted once, optionally only those of a condition.
+
+    The condition comes first, so rows that fail it are neither hashed nor shuffled; repeats
+    agree in every column, so the result is the same.
 
     A row is identified by a hash of all its columns, so the dedupe shuffles only the
     needed columns plus one hash instead of whole bodies and header maps. Rows that
     collide on the 256-bit hash are treated as equal.
     """
     r = load(spark, folder, "responses")
+    if where is not None:
+        r = r.where(where)
     key = row_fingerprint(r)
     wanted = list(columns) if columns else r.columns
     out = r.select(key.alias("_row"), *wanted).dropDuplicates(["_row"])

@@ -179,8 +179,8 @@ def page_change_events(spark: SparkSession, folder: str) -> DataFrame:
     visit of a bucket is compared with the last visit of the URL's previous bucket,
     found from one summary row per bucket.
     """
-    r = distinct_responses(spark, folder, "url", "sitename", "status", "fetched_at", "body")
-    ok = r.where(is_successful(F.col("status"))).select(
+    ok = distinct_responses(spark, folder, "url", "sitename", "fetched_at", "body",
+                            where=is_successful(F.col("status"))).select(
         "url", "sitename", "fetched_at", "body", F.date_trunc("day", "fetched_at").alias("b"))
     order = Window.partitionBy("url", "b").orderBy("fetched_at", "body")
     visits = ok.select(
@@ -288,14 +288,14 @@ def validate_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.first("static_reason").alias("static_reason"))
     first = F.when(F.col("static_reason").isNull(), F.lit(2)).otherwise(F.lit(1))
     reason = F.coalesce(F.col("static_reason"), F.lit("repeat"))
-    bad = groups.select("crawl_id", "url", "fetched_at", "n", first.alias("first"),
+    bad = groups.select("_row", "crawl_id", "url", "fetched_at", "n", first.alias("first"),
                         reason.alias("reason")).where(F.col("n") >= F.col("first"))
     chunked = bad.select("*", F.explode(F.sequence(
         F.lit(0).cast("long"),
         F.floor((F.col("n") - F.col("first")) / REPEAT_CHUNK).cast("long"))).alias("chunk"))
     lo = F.col("first").cast("long") + F.col("chunk") * REPEAT_CHUNK
     hi = F.least(F.col("n"), lo + REPEAT_CHUNK - 1)
-    quarantined = chunked.repartition("chunk", "url").select(
+    quarantined = chunked.repartition("chunk", "_row").select(
         "crawl_id", "url", "fetched_at", "reason", F.explode(F.sequence(lo, hi)).alias("_i")) \
         .drop("_i")
     clean = keyed.where(F.col("static_reason").isNull()).dropDuplicates(["_row"]) \

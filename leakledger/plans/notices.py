@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leakledger.functions.dates import is_bad_date, normalize_date
+from leakledger.functions.ids import capture_id, parse_iso_time
 from leakledger.functions.text import (collapse_whitespace, count_emails, redact_emails,
                                        utf8_text)
 from leakledger.operators.joins import small_side
@@ -268,6 +269,32 @@ def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "0
     return out
 
 
+def notice_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Every notice with the logged visit its capture came from.
+
+    Of the log documents of a capture id, the one stored first is used (ties: the earliest
+    visit, then least URLs and status; missing values last), found by a partial aggregation.
+    id_valid tells whether the capture id is the hash of the logged visit second and URL.
+    Notices without a log document stay, with log_rows 0.
+    """
+    logged = load(spark, folder, "capture_log").select(
+        "sha256", parse_iso_time(F.col("timestamp_store")).alias("stored_at"),
+        parse_iso_time(F.col("timestamp")).alias("visited_at"),
+        F.col("response.url").alias("response_url"), F.col("request.url").alias("request_url"),
+        F.col("response.status_code").alias("status_code"))
+    nulls_last = [x for c in logged.columns[1:] for x in (F.col(c).isNull().alias(f"no_{c}"), c)]
+    first = logged.groupBy("sha256").agg(F.count(F.lit(1)).alias("log_rows"),
+                                         F.min(F.struct(*nulls_last)).alias("v"))
+    notices = notices_by_profile(store_files(spark, folder), load(spark, folder, "site_profiles"),
+                                 keep=("path",))
+    return notices.select("sha256", "sitename", "company", "path").join(first, "sha256", "left") \
+        .select("sha256", "sitename", "company", "path", "v.visited_at", "v.request_url",
+                "v.response_url", "v.status_code",
+                F.coalesce("log_rows", F.lit(0)).cast("long").alias("log_rows"),
+                (F.col("sha256") == capture_id(F.col("v.visited_at"), F.col("v.response_url")))
+                .alias("id_valid"))
+
+
 def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct capture files per site and parse error ('ok' for none)."""
     notices = notices_all_sites(spark, folder)
@@ -279,6 +306,6 @@ __all__ = ["busiest_slice", "email_exposure_by_site", "extract_block_text",
            "extract_headings", "extract_labelled_values", "extraction_coverage_daily",
            "html_notices_site_day",
            "json_feed_normalize", "json_feed_records", "json_notices_site_day",
-           "normalize_dates", "normalize_page_whitespace", "notices_all_sites",
+           "normalize_dates", "normalize_page_whitespace", "notice_provenance", "notices_all_sites",
            "notices_backfill_range", "parse_error_summary", "raw_store_scan",
            "redact_emails_job", "stamp", "utf8_text"]

@@ -8,6 +8,8 @@ site are expressed as path-prefix filters, which Parquet and binaryFile prune on
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,21 +65,25 @@ def scan_raw_pages(raw_files: DataFrame, date: str | None = None,
 
 
 def read_store_tree(spark: SparkSession, root: str, date: str | None = None,
-                    web_type: str | None = None, sitename: str | None = None) -> DataFrame:
+                    web_type: str | None = None,
+                    sitename: str | None = None) -> DataFrame | None:
     """Read an on-disk one-file-per-capture store as a listing with relative paths.
 
     `root` is the folder that holds `data/raw`. Only the folders of the requested slice
-    are listed. Zero-byte files are kept.
+    are listed. Zero-byte files are kept. None if the slice has no files.
     """
-    base = root.rstrip("/")
-    glob = [STORE_PREFIX] + [k if k is not None else "*" for k in (date, web_type, sitename)]
-    pattern = "/".join([base] + glob + ["*", "*"])
+    literal = lambda name: re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+    glob = ["*" if k is None else literal(k) for k in (date, web_type, sitename)]
+    pattern = "/".join([literal(root.rstrip("/")), STORE_PREFIX, *glob, "*", "*"])
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath):
+        return None
     listing = spark.read.format("binaryFile").load(pattern)
     marker = "/" + STORE_PREFIX + "/"
     return listing.select(
         F.concat(F.lit(STORE_PREFIX + "/"),
                  F.substring_index(F.col("path"), marker, -1)).alias("path"),
-        "modification_time", "length", "content")
+        F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def read_parquet_store(spark: SparkSession, path: str, date: str | None = None,

@@ -48,14 +48,16 @@ def append_capture_meta(meta: DataFrame, target: str, stored_at: str) -> None:
 
 
 def append_notices(notices: DataFrame, target: str, stored_at: str,
-                   fmt: str = "parquet", options: dict | None = None) -> None:
+                   fmt: str = "parquet", options: dict | None = None,
+                   partition_by: tuple[str, ...] = ()) -> None:
     """Notices plus one timestamp_store for the batch, appended; a re-run repeats rows.
 
     fmt and options go to the DataFrame writer, so a document-store connector on the
     classpath can be the target as well.
     """
     out = notices.withColumn("timestamp_store", F.lit(stored_at))
-    out.write.format(fmt).options(**(options or {})).mode("append").save(target)
+    out.write.format(fmt).options(**(options or {})).mode("append") \
+        .partitionBy(*partition_by).save(target)
 
 
 def replace_partitions(df: DataFrame, target: str, keys: list[str]) -> None:

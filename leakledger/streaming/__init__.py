@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
-from leakledger.operators.captures import CAPTURE_COLUMNS, build_captures
+from leakledger.operators.captures import CAPTURE_COLUMNS, build_captures, is_capture
 from leakledger.operators.notices import notices_by_profile
 from leakledger.plans.captures import captures_batch_ingest
 from leakledger.plans.common import load, row_fingerprint
@@ -99,7 +99,7 @@ def start_capture_store(responses: DataFrame, out_root: str,
     files per store folder instead of one per task, and a busy day and site is still
     written by several tasks (adaptive execution does not run inside streams).
     """
-    rows = stored_captures(without_redeliveries(responses))
+    rows = stored_captures(without_redeliveries(responses.where(is_capture(responses))))
     bucket = F.pmod(F.xxhash64(F.col("sha256")), F.lit(write_buckets))
     rows = rows.repartition(F.col("date"), F.col("web_type"), F.col("sitename"), bucket)
     writer = (rows.writeStream.format("parquet").outputMode("append")
@@ -161,7 +161,7 @@ def stream_notices(responses: DataFrame, profiles: DataFrame) -> DataFrame:
 
     Keeps fetched_at beside the notice columns.
     """
-    captures = build_captures(without_redeliveries(responses))
+    captures = build_captures(without_redeliveries(responses.where(is_capture(responses))))
     files = captures.select("sha256", "sitename", "length", "fetched_at",
                             utf8_text(F.col("body")).alias("value"))
     return notices_by_profile(files, profiles, keep=("fetched_at",))
