@@ -26,12 +26,26 @@ def _reject_constant(name):
     raise ValueError(f"not JSON: {name}")
 
 
+class _Number(str):
+    """A JSON number as it was written, whatever its size or precision."""
+
+
+def _compact(value) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
 def _field(record: dict, name: str):
     value = record.get(name)
     if value is None:
         return None
-    if not isinstance(value, str):
-        value = json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    if isinstance(value, _Number) or not isinstance(value, str):
+        value = _compact(value)
     return _LONE_SURROGATE.sub("\ufffd", value)
 
 
@@ -57,7 +71,8 @@ def feed_records(text: str | None) -> list[dict]:
         if not line.strip(" \t"):
             continue
         try:
-            value = json.loads(line, parse_constant=_reject_constant)
+            value = json.loads(line, parse_constant=_reject_constant, parse_int=_Number,
+                               parse_float=_Number)
         except (ValueError, RecursionError):
             # RecursionError: nesting deeper than the reader can follow
             emit(None)

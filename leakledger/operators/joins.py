@@ -1,23 +1,12 @@
-"""Join helpers: broadcast only what is proven small, spread work before Python."""
+"""Spreading rows over tasks before Python work.
+
+Rule, profile and seed tables are joined without hints: Spark broadcasts a side whose size
+in bytes is below its threshold and shuffles otherwise.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rule, profile and seed tables describe sites, not traffic; this bounds them generously.
-SMALL_TABLE_ROWS = 100_000
-
-
-def small_side(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
-    """Mark df for broadcast after checking it has at most max_rows rows.
-
-    The check reads at most max_rows + 1 rows. A larger table is returned unmarked, so
-    the planner picks a shuffle join instead of shipping it to every task.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

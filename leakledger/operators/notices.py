@@ -15,7 +15,7 @@ from leakledger.functions.feeds import FEED_RECORD_TYPE, feed_records_udf
 from leakledger.functions.html import detail_fields_udf
 from leakledger.functions.text import (collapse_whitespace, empty_if_null, redact_emails,
                                        strip_line_feeds, strip_link_marker)
-from leakledger.operators.joins import small_side, spread
+from leakledger.operators.joins import spread
 from leakledger.schemas import FEED_FIELDS, NOTICE_COLUMNS
 
 PROFILE_COLUMNS = ["heading_selector", "block_selector", "url_label", "date_label",
@@ -32,7 +32,7 @@ def with_profiles(files: DataFrame, profiles: DataFrame, data_type: str | None =
     prof = profiles.select("sitename", "data_type", *PROFILE_COLUMNS)
     if data_type is not None:
         prof = prof.where(F.col("data_type") == data_type)
-    return files.join(small_side(prof), "sitename", "inner")
+    return files.join(prof, "sitename", "inner")
 
 
 def extract_detail_fields(pages: DataFrame, labels=None, nested_only: bool = False,

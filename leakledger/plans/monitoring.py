@@ -10,7 +10,6 @@ from leakledger.functions.ids import capture_id
 from leakledger.functions.text import ascii_lower, utf8_text
 from leakledger.functions.urls import url_authority, url_host
 from leakledger.operators.captures import is_successful
-from leakledger.operators.joins import small_side
 from leakledger.plans.common import distinct_responses, load, row_fingerprint
 
 
@@ -70,7 +69,7 @@ def domain_rotation(spark: SparkSession, folder: str) -> DataFrame:
     seeded = (load(spark, folder, "seeds").where(F.col("domain").isNotNull())
               .select("sitename", ascii_lower(F.col("domain")).alias("host")).distinct()
               .withColumn("seeded", F.lit(True)))
-    return hosts.join(small_side(seeded), ["sitename", "host"], "left").select(
+    return hosts.join(seeded, ["sitename", "host"], "left").select(
         "sitename", "host", "rows", "first_seen", "last_seen",
         F.coalesce("seeded", F.lit(False)).alias("seeded"))
 

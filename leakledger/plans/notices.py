@@ -12,7 +12,6 @@ from leakledger.functions.dates import is_bad_date, normalize_date
 from leakledger.functions.ids import capture_id, parse_iso_time
 from leakledger.functions.text import (collapse_whitespace, count_emails, redact_emails,
                                        utf8_text)
-from leakledger.operators.joins import small_side
 from leakledger.operators.notices import (PROFILE_COLUMNS, clean_page_text,
                                           extract_detail_fields, html_notices,
                                           json_feed_records as feed_records_of,
@@ -189,7 +188,7 @@ def html_notices_site_day(spark: SparkSession, folder: str, date: str | None = N
         date, sitename = busiest_slice(spark, folder, "html", web_type)
     files = store_files(spark, folder, date, web_type, sitename)
     profile = load(spark, folder, "site_profiles").where(F.col("sitename") == sitename)
-    joined = files.join(small_side(profile.select("sitename", *PROFILE_COLUMNS)), "sitename")
+    joined = files.join(profile.select("sitename", *PROFILE_COLUMNS), "sitename")
     out = html_notices(joined).select(*NOTICE_COLUMNS)
     _warn_if_empty(files.select("sha256"), f"{date}/{web_type}/{sitename}")
     if target is not None:
@@ -222,7 +221,7 @@ def busiest_slice(spark: SparkSession, folder: str, data_type: str,
         .select("date", "sitename", "web_type")
     prof = load(spark, folder, "site_profiles").where(F.col("data_type") == data_type)
     top = (files.where(F.col("web_type") == web_type)
-           .join(small_side(prof.select("sitename")), "sitename")
+           .join(prof.select("sitename"), "sitename")
            .groupBy("date", "sitename").count()
            .orderBy(F.desc("count"), "date", "sitename").first())
     return (top["date"], top["sitename"]) if top else ("19700101", "")

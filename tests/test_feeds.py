@@ -62,3 +62,11 @@ def test_escaped_lone_surrogate_becomes_replacement_character(spark):
     assert recs[0]["desc"] == "\U0001F600"
     rows = _notices(spark, [body])
     assert rows[0].company == "a�b" and rows[0].contents == "\U0001F600"
+
+
+def test_numbers_keep_their_text():
+    # made-up numbers beyond what a double or a parser's digit limit holds
+    long = "7" * 5000
+    got = feed_records('{"name":' + long + ',"title":1e400,"desc":{"a":[1.50,true,null,"x"]}}')
+    assert [(r["name"], r["title"], r["desc"], r["parse_error"]) for r in got] == \
+        [(long, "1e400", '{"a":[1.50,true,null,"x"]}', None)]
