@@ -11,6 +11,7 @@ from leakledger.functions.text import ascii_lower, utf8_text
 from leakledger.functions.urls import url_authority, url_host
 from leakledger.operators.captures import is_successful
 from leakledger.plans.common import distinct_responses, load, row_fingerprint
+from leakledger.session import materialize
 
 
 def _status_between(lo: int, hi: int):
@@ -173,22 +174,32 @@ def crawl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
 def page_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Visits of a URL whose body differs from the previous successful visit's body.
 
-    Visits of a URL are ordered by (fetched_at, body bytes). The order is applied within
+    Visits of a URL are ordered by (fetched_at, body bytes). One pass reduces each body to its
+    hash and length; bodies are read again, and compared, only where different ones share a
+    URL and time. The order is applied within
     day buckets per URL, so a URL visited very often is spread over many tasks; the first
     visit of a bucket is compared with the last visit of the URL's previous bucket,
     found from one summary row per bucket.
     """
-    ok = distinct_responses(spark, folder, "url", "sitename", "fetched_at", "body",
-                            where=is_successful(F.col("status"))).select(
-        "url", "sitename", "fetched_at", "body", F.date_trunc("day", "fetched_at").alias("b"))
-    order = Window.partitionBy("url", "b").orderBy("fetched_at", "body")
-    visits = ok.select(
-        "url", "sitename", "b", "fetched_at", F.sha2("body", 256).alias("h"),
-        F.length("body").cast("long").alias("n"),
+    successful, body_hash = is_successful(F.col("status")), F.sha2("body", 256).alias("h")
+    ok = materialize(distinct_responses(
+        spark, folder, "url", "sitename", "fetched_at", body_hash,
+        F.length("body").cast("long").alias("n"), where=successful), "page-visits")
+    moment = ["url", "fetched_at"]
+    tied = ok.groupBy(*moment).agg(F.min("h").alias("least"), F.max("h").alias("most")) \
+        .where("least <> most").select(*moment)
+    places = load(spark, folder, "responses").where(successful) \
+        .join(tied, moment, "left_semi").groupBy(*moment, body_hash) \
+        .agg(F.first("body").alias("body")).select(*moment, "h", F.row_number().over(
+            Window.partitionBy(*moment).orderBy("body")).alias("place"))
+    order = Window.partitionBy("url", "b").orderBy("fetched_at", F.col("h").isNotNull(), "place")
+    visits = ok.join(places, [*moment, "h"], "left") \
+        .withColumn("b", F.date_trunc("day", "fetched_at")).select(
+        "url", "sitename", "b", "fetched_at", "h", "n",
         F.row_number().over(order).alias("rn"),
         F.lag("fetched_at").over(order).alias("prev_at"),
-        F.lag(F.sha2("body", 256)).over(order).alias("prev_h"),
-        F.lag(F.length("body").cast("long")).over(order).alias("prev_n"))
+        F.lag("h").over(order).alias("prev_h"),
+        F.lag("n").over(order).alias("prev_n"))
     last = visits.groupBy("url", "b").agg(
         F.max_by(F.struct("fetched_at", "h", "n"), "rn").alias("last"))
     url_order = Window.partitionBy("url").orderBy("b")

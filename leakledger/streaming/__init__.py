@@ -23,13 +23,13 @@ from leakledger.operators.captures import CAPTURE_COLUMNS, build_captures, is_ca
 from leakledger.operators.notices import notices_by_profile
 from leakledger.plans.captures import captures_batch_ingest
 from leakledger.plans.common import load, row_fingerprint
-from leakledger.plans.victims import (REGISTRY_COLUMNS, keyed_notices, merge_registry,
-                                      registry_from)
+from leakledger.plans.victims import (REGISTRY_COLUMNS, company_sightings, keyed_notices,
+                                      merge_registry, registry_from, registry_of)
 from leakledger.functions.ids import parse_iso_time, raw_path, visit_timestamp_text
 from leakledger.functions.text import utf8_text
 from leakledger.schemas import NOTICE_COLUMNS, RESPONSES
-from leakledger.session import make_folder, scratch_dir, use_utc
-from leakledger.sources.sinks import read_snapshot
+from leakledger.session import drop_scratch, make_folder, scratch_dir, scratch_table, use_utc
+from leakledger.sources.sinks import current_snapshot, read_snapshot
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -314,16 +314,22 @@ def new_victim_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ registry
 
+#: Registry snapshots of a running stream that stay, so that readers of an older one can finish.
+KEPT_SNAPSHOTS = 3
+
 
 def start_registry_upsert(spark: SparkSession, source: str, profiles: DataFrame,
                           archive: DataFrame, out_root: str, file_glob: str | None = None,
-                          trigger: str = "60 seconds") -> StreamingQuery:
+                          trigger: str = "60 seconds",
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the victim registry current as notices stream in.
 
     The registry starts from the archive alone. Each batch stores its keyed notices in
     notices/batch_id=N (overwrite, so replays change nothing), then recomputes the
     registry rows of the keys it touched from the archive and all stored stream notices
-    of those keys, and upserts them into the registry snapshot.
+    of those keys, and upserts them into the registry snapshot. The latest KEPT_SNAPSHOTS
+    snapshots of this run stay and its older ones are removed; those of other runs are left
+    alone.
     """
     registry_path = f"{out_root}/registry"
     archive_path = f"{out_root}/archive_keyed"
@@ -335,8 +341,10 @@ def start_registry_upsert(spark: SparkSession, source: str, profiles: DataFrame,
             .write.mode("overwrite").parquet(archive_path)
     if read_snapshot(spark, registry_path) is None:
         merge_registry(spark, registry_from(spark.read.parquet(archive_path)), registry_path)
-    notices = stream_notices(responses_stream(spark, source, file_glob), profiles)
+    notices = stream_notices(
+        responses_stream(spark, source, file_glob, max_files_per_trigger), profiles)
     rows = notices.select("sitename", "company", "sha256", F.col("fetched_at").alias("seen"))
+    made = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed = keyed_notices(batch).persist()
@@ -345,7 +353,12 @@ def start_registry_upsert(spark: SparkSession, source: str, profiles: DataFrame,
         history = spark.read.parquet(archive_path).unionByName(
             spark.read.parquet(notices_path).drop("batch_id"))
         affected = history.join(touched, ["sitename", "company_key"], "left_semi")
-        merge_registry(spark, registry_from(affected), registry_path)
+        level, level_path = scratch_table(company_sightings(affected), "registry-level")
+        merge_registry(spark, registry_of(level), registry_path)
+        drop_scratch(spark, level_path)
+        made.append(current_snapshot(spark, registry_path))
+        if len(made) > KEPT_SNAPSHOTS:
+            drop_scratch(spark, made.pop(0))
         keyed.unpersist()
 
     writer = (rows.writeStream.outputMode("append").foreachBatch(write)

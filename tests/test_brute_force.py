@@ -66,7 +66,7 @@ def test_site_outages(spark, folder):
     assert got == want
 
 
-def test_page_change_events(spark, folder):
+def _check_page_changes(spark, folder):
     df = _responses(folder).drop_duplicates("rowkey")
     df = df[(df.status >= 200) & (df.status <= 299)].copy()
     df["b"] = [bytes(b) for b in df.body]
@@ -80,6 +80,20 @@ def test_page_change_events(spark, folder):
     got = {(r.url, _ts(r.previous_at), _ts(r.changed_at), r.bytes_before, r.bytes_after)
            for r in monitoring.page_change_events(spark, folder).collect()}
     assert got == want
+    return want
+
+
+def test_page_change_events(spark, folder):
+    _check_page_changes(spark, folder)
+
+
+def test_page_changes_of_visits_at_one_time(spark, small, workdir):
+    """Visits moved to the start of their month, so that many share a URL and time."""
+    load(spark, small, "responses") \
+        .withColumn("fetched_at", F.date_trunc("month", "fetched_at")) \
+        .write.parquet(f"{workdir}/responses.parquet")
+    changes = _check_page_changes(spark, workdir)
+    assert any(before == after for _, before, after, _, _ in changes)
 
 
 def test_responses_validation(spark, folder):
