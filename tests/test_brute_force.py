@@ -119,6 +119,34 @@ def test_responses_validation(spark, folder):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
+def _canonical(url):
+    if url is None:
+        return None
+    base, mark, query = url.split("#", 1)[0].partition("?")
+    parts = sorted((q.partition("=")[0].encode(), q.partition("=")[2].encode(), q)
+                   for q in query.split("&")) if query else []
+    return base + (mark if parts else "") + "&".join(q for _, _, q in parts)
+
+
+def test_crawl_frontier(spark, folder):
+    columns = ["crawl_id", "web_type", "sitename", "kind", "page", "method", "url"]
+    crawls = [r[0] for r in load(spark, folder, "responses").select("crawl_id").distinct().collect()]
+    rows = [(c, s.web_type, s.sitename, "landing", 1, "GET", s.url.strip())
+            for s in load(spark, folder, "seeds").where("web_type = 'ransomware'").collect()
+            for c in crawls]
+    for job in (crawl.fixed_path_requests, crawl.listing_page_requests,
+                crawl.discovered_page_requests, crawl.listing_detail_links):
+        rows += [tuple(r) for r in job(spark, folder).select(*columns).collect()]
+    want = {}
+    for crawl_id, web_type, site, kind, page, method, url in rows:
+        key = (crawl_id, method, _canonical(url))
+        order = (page is None, page or 0, url or "", web_type, site, kind)
+        if key not in want or order < want[key][0]:
+            want[key] = (order, (crawl_id, web_type, site, kind, page, method, key[2]))
+    got = [tuple(r) for r in crawl.crawl_frontier(spark, folder).select(*columns).collect()]
+    assert sorted(got, key=repr) == sorted((w for _, w in want.values()), key=repr)
+
+
 def test_link_history(spark, folder):
     responses = load(spark, folder, "responses")
     links = L.request_dedupe(L.listing_detail_links(responses, load(spark, folder, "site_rules")))

@@ -21,3 +21,9 @@ def test_held_out_accuracy_and_predictions(spark):
     out = ml.predict_page_kinds(model, pages).collect()
     assert {r.sha256 for r in out} == {"a" * 64, "b" * 64}
     assert all(r.kind in ml.KINDS and 0.0 <= r.confidence <= 1.0 for r in out)
+
+
+def test_stored_pages_are_detail_pages(spark):
+    """The store keeps only detail pages, so nearly all of its files must be told as such."""
+    found = ml.page_kind_classifier(spark, data_dir("sf0.01"))
+    assert found.agg(F.avg((F.col("kind") == "item").cast("double"))).first()[0] >= 0.95
