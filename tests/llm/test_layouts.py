@@ -44,6 +44,18 @@ def test_landmarks_decide():
     assert len(page_text.blocks("<div>" * 100_000 + "x" + "</b></p>" * 100_000)) == 1
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article>story</article></div>',
+    '<form action="/"><input><div><article>story<form>mail</form></article></div></form>',
+    '<main><form><article>story</article></form></main>',
+    '<form id="page"><div>a whole story</div></form><div>note</div>',
+    '<head><meta charset="utf-8"><title>T</title><body><article>story</article>',
+    '<head><title>T</title><p>story', '<head><title>T</title>story', '<head><title>T</title><b>story</b>'])
+def test_elements_around_the_text_do_not_hide_it(page):
+    assert "story" in " ".join(line for kind, line in page_text.blocks(page) if kind != page_text.OUTSIDE)
+    assert not any("mail" in line for kind, line in page_text.blocks(page) if kind != page_text.OUTSIDE)
+
+
 def test_repeats_within_a_host_are_removed(spark):
     note = "all rights reserved by the people who wrote this page long ago"
     rows = [(i, f"http://A.test/{i}", f"<div>{note}</div><div>{i} stories go their own way {i}</div>") for i in range(5)]
