@@ -67,6 +67,15 @@ def test_repeats_within_a_host_are_removed(spark):
     assert got[5]["text"] == note and got[6]["text"] == got[7]["text"] == "" and got[6]["n_chars"] == 0
 
 
+def test_repeats_are_counted_over_a_whole_host(spark):
+    note = "all rights reserved by the people who wrote this page long ago"
+    pages = spark.range(12_000).selectExpr(
+        "id page_id", "concat('http://large.test/', id) url",
+        f"concat('<div>story ', id, '</div>', if(id % 600 = 0, '<div>{note}</div>', '')) html")
+    got = page_text.main_text(pages)
+    assert got.count() == 12_000 and got.where("text <> concat('story ', page_id)").count() == 0
+
+
 def test_url_rules_and_classifier(spark):
     # made-up labelled addresses
     labelled = spark.createDataFrame([(f"http://{n}.test/", y) for y, names in (
