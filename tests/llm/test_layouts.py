@@ -76,6 +76,15 @@ def test_repeats_are_counted_over_a_whole_host(spark):
     assert got.count() == 12_000 and got.where("text <> concat('story ', page_id)").count() == 0
 
 
+def test_versions_of_an_article_keep_their_words(spark):
+    story = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, f"http://a.test/{i}", f"<div>{story} version {i}</div>" if i < 3 else f"<div>page {i}</div>")
+            for i in range(8)]
+    got = page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in got.where("page_id < 3").collect()} == \
+        {i: f"{story} version {i}" for i in range(3)}
+
+
 def test_url_rules_and_classifier(spark):
     # made-up labelled addresses
     labelled = spark.createDataFrame([(f"http://{n}.test/", y) for y, names in (
