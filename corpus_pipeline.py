@@ -4,6 +4,8 @@ encoding, each stage on what the one before it kept.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from leakledger.llm.tokens import byte_bpe_path
 from leakledger.session import materialize
 
 
+#: Column that numbers the rows of a stage's input.
+ROW = "_stored_row"
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; the classifier learns from the labelled ones."""
     model = quality.fit(docs, table(spark, sf_dir, "labels"))
@@ -24,10 +30,25 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         *(F.col(c if c == "text" else f"`own {c}`").alias(c) for c in docs.columns))
 
 
+def _one_of_each(docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row of docs from each group: the one with the smallest doc_id, a missing one last.
+
+    group takes doc_id and text and returns doc_id and group. It is given the numbers of the
+    stored rows as doc_id, which tell rows apart that share a doc_id or have none.
+    """
+    stored = materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-rows")
+    groups = group(stored.select(F.col(ROW).alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias(ROW), "group")
+    ids = stored.select(ROW, F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"))
+    kept = groups.join(ids, ROW).groupBy("group") \
+        .agg(F.min(F.struct("missing", "id", ROW)).alias("first")).select(f"first.{ROW}")
+    return stored.join(kept, ROW, "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def drop_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.equal_texts(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return _one_of_each(docs, lambda rows: exact_dedup.equal_texts(rows)
+                        .select("doc_id", F.col("keep_id").alias("group")))
 
 
 def drop_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -130,13 +130,13 @@ def mix(documents: DataFrame, schedules: list[Schedule]) -> DataFrame:
 
 def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents' rows as training sees them: repeated as often as taken, sorted by
-    position over all partitions. Documents never taken are left out, and so are rows without
-    a doc_id. Rows that repeat a doc_id each take the positions of one of its rows in mixed.
+    position over all partitions. Documents never taken are left out. Rows that repeat a doc_id each take the positions of one of its rows in mixed.
     """
-    at = mixed.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("positions").alias("lists"))
+    # in a struct, a missing doc_id equals another
+    at = mixed.groupBy(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")).agg(F.collect_list("positions").alias("lists"))
     # one column holds the whole row, so that no name of documents is taken for another
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
-                            F.col("doc_id").alias("id"))
+                            F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id"))
     nth = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     return rows.withColumn("nth", nth).join(at, "id") \
         .select("row", "id", F.explode(F.get("lists", F.col("nth") - 1)).alias("position")) \

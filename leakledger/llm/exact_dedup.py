@@ -57,7 +57,8 @@ def equal_texts(documents: DataFrame, partitions: int | None = None) -> DataFram
     """Each document's group of equal texts: doc_id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when identical once every run of ASCII white space is one space; a null
-    text is an empty one. The row with the smallest doc_id of a group is kept. Repeated rows
+    text is an empty one. The row with the smallest doc_id of a group is kept; one without a
+    doc_id is kept only if no row of its group has any. Repeated rows
     count one by one; of rows that share text and id, all carry kept.
 
     Sampled splitters range-partition the rows by the text's beginning, its digest and the id,
@@ -71,7 +72,8 @@ def equal_texts(documents: DataFrame, partitions: int | None = None) -> DataFram
         F.col("doc_id").cast("long").alias("doc_id"),
         F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, " ").alias("text")) \
         .withColumn("text_sha256", F.sha2("text", 256))
-    order = [F.substring("text", 1, BEGINNING), "text_sha256", "doc_id"]
+    order = [F.substring("text", 1, BEGINNING), "text_sha256",
+             F.col("doc_id").asc_nulls_last()]
     count = partitions or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = materialize(
         rows.repartitionByRange(count, *order).sortWithinPartitions(*order)

@@ -22,6 +22,13 @@ def test_equal_texts(spark, documents):
     assert exact_dedup.equal_texts(documents.limit(0)).count() == 0
 
 
+def test_a_missing_id_is_kept_last(spark):
+    rows = spark.createDataFrame([(None, "a"), (7, "a"), (3, "a"), (None, "b")], "doc_id long, text string")
+    for partitions in (1, 16):
+        got = exact_dedup.equal_texts(rows, partitions).where("kept").select("doc_id", "group_size")
+        assert {tuple(r) for r in got.collect()} == {(3, 3), (None, 1)}
+
+
 def test_a_large_group_of_equal_texts_spans_partitions(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, "same text")
                                     .otherwise(F.concat(F.lit("own "), "id")).alias("text"))

@@ -45,6 +45,14 @@ def test_one_copy_stays(spark, documents, workdir):
     assert not {1, 2, 5, 6, 8, 15} & set(near) and {0, 4, 7} <= set(near)
 
 
+def test_texts_without_ids_stay(spark, workdir):
+    rows = [(None, "one text", "s"), (2, "one text", "s"), (None, "another", "s"), (None, "another", "s")]
+    rows = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_equal(spark, rows, workdir)
+    assert sorted(map(tuple, kept.collect()), key=str) == [(2, "one text", "s"), (None, "another", "s")]
+    assert corpus_pipeline.mix_sources(spark, kept, workdir).where("doc_id is null").count() == 1
+
+
 def test_run_chains_the_stages(spark, small):
     got = corpus_pipeline.run(spark, small)
     documents = spark.read.parquet(f"{small}/documents.parquet")
