@@ -53,9 +53,8 @@ def drop_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest doc_id."""
-    kept = simhash.near_duplicates(docs, shingle=3, max_bits=2) \
-        .where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return _one_of_each(docs, lambda rows: simhash.near_duplicates(rows, shingle=3, max_bits=2)
+                        .select("doc_id", F.col("component_id").alias("group")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,6 +53,15 @@ def test_texts_without_ids_stay(spark, workdir):
     assert corpus_pipeline.mix_sources(spark, kept, workdir).where("doc_id is null").count() == 1
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_equal, corpus_pipeline.drop_near])
+def test_repeated_rows_and_reused_ids_leave_one_row_a_text(spark, workdir, stage):
+    rows = [(1, "a text of some words"), (1, "a text of some words"), (1, "quite another story"),
+            (2, "quite another story"), (None, "no id here"), (None, "no id here")]
+    got = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), workdir)
+    assert sorted(map(tuple, got.collect()), key=str) == \
+        [(1, "a text of some words"), (1, "quite another story"), (None, "no id here")]
+
+
 def test_run_chains_the_stages(spark, small):
     got = corpus_pipeline.run(spark, small)
     documents = spark.read.parquet(f"{small}/documents.parquet")
