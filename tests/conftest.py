@@ -1,14 +1,9 @@
-import os
 import tempfile
 
 import pytest
 
 from leakledger.session import build_session
-
-
-def data_dir(scale: str) -> str:
-    """Folder of stored tables at one scale, under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+from stored_tables import data_dir
 
 
 @pytest.fixture(scope="session")

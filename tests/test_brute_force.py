@@ -12,7 +12,7 @@ from leakledger.functions.companies import company_key_text
 from leakledger.operators import links as L
 from leakledger.plans import crawl, monitoring, notices, store, victims
 from leakledger.plans.common import load
-from conftest import data_dir
+from stored_tables import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])

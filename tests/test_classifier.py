@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from leakledger import ml
-from conftest import data_dir
+from stored_tables import data_dir
 
 
 def test_held_out_accuracy_and_predictions(spark):

@@ -17,7 +17,7 @@ from leakledger.plans.captures import captures_batch_ingest
 from leakledger.plans.common import load
 from leakledger.schemas import NOTICE_COLUMNS
 from leakledger.streaming import notices_stream_job
-from conftest import data_dir
+from stored_tables import data_dir
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
