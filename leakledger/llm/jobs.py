@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leakledger.llm import (curriculum, exact_dedup, lexicon, page_text, quality, simhash,
-                            token_shards, toxicity)
+from leakledger.llm import (contamination, curriculum, exact_dedup, filter_audit, lexicon, page_text,
+                            quality, resampling, simhash, token_shards, toxicity)
 from leakledger.llm.common import table
 from leakledger.llm.tokens import byte_bpe_path
 from leakledger.session import scratch_dir
@@ -76,3 +76,24 @@ def token_shard_index(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_dir(spark, "token-shards") + "/shards"
     token_shards.write_shards(table(spark, folder, "documents"), path, byte_bpe_path(), END_ID)
     return token_shards.read_documents(spark, path)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the benchmark's words."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language's documents, in every order."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document is benchmark text, and of which items."""
+    found = contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0), lambda n, x: n + x["end"] - x["start"]).cast("long")
+    return found.select(
+        "doc_id", F.col("n_words").cast("long").alias("n_words"), hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"), "spans")
