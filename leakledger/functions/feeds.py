@@ -30,14 +30,91 @@ class _Number(str):
     """A JSON number as it was written, whatever its size or precision."""
 
 
+# White space, then a sign, a string, a number or a word.
+_TOKEN = re.compile(r"""[ \t\n\r]*+(?:([][{}:,])|("[^"\\]*+(?:\\.[^"\\]*+)*+")"""
+                    r"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)|(true|false|null)|\Z)")
+_WORDS = {"true": True, "false": False, "null": None}
+
+
+def parse_nested(text: str):
+    """A JSON text of any depth, as json.loads gives it with numbers as written.
+
+    Open arrays and objects are kept in a list instead of on the call stack.
+    """
+    top, at = [], 0
+    # the open containers, the key that waits for its value in each, and what may come next
+    opened, keys, wanted = [top], [None], "value"
+    while True:
+        found = _TOKEN.match(text, at)
+        if not found:
+            raise ValueError(f"not JSON at {at}")
+        at, (sign, string, number, word) = found.end(), found.groups()
+        if not (sign or string or number or word):
+            if len(opened) == 1 and wanted == "end":
+                return top[0]
+            raise ValueError("JSON ends early")
+        holder = opened[-1]
+        if sign in ("]", "}"):
+            empty = not holder and wanted == ("value" if sign == "]" else "key")
+            if len(opened) == 1 or isinstance(holder, dict) != (sign == "}") or wanted != "end" and not empty:
+                raise ValueError(f"not JSON at {at}")
+            opened.pop()
+            keys.pop()
+            wanted = "end"
+        elif sign == ",":
+            if len(opened) == 1 or wanted != "end":
+                raise ValueError(f"not JSON at {at}")
+            wanted = "key" if isinstance(holder, dict) else "value"
+        elif sign == ":":
+            if wanted != ":":
+                raise ValueError(f"not JSON at {at}")
+            wanted = "value"
+        elif wanted == "key" and string:
+            keys[-1], wanted = json.loads(string), ":"
+        elif wanted == "value":
+            value = {} if sign == "{" else [] if sign == "[" else json.loads(string) if string \
+                else _Number(number) if number else _WORDS[word]
+            if isinstance(holder, dict):
+                holder[keys[-1]] = value
+            else:
+                holder.append(value)
+            wanted = "end"
+            if sign:
+                opened.append(value)
+                keys.append(None)
+                wanted = "key" if sign == "{" else "value"
+        else:
+            raise ValueError(f"not JSON at {at}")
+
+
+def parse_json(text: str):
+    """A JSON text with its numbers as written; ValueError if it isn't JSON."""
+    try:
+        return json.loads(text, parse_constant=_reject_constant, parse_int=_Number, parse_float=_Number)
+    except RecursionError:
+        return parse_nested(text)
+
+
 def _compact(value) -> str:
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(k)}:{_compact(v)}" for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    """value as JSON without white space, whatever its depth."""
+    out, todo = [], [(value, False)]
+    while todo:
+        value, written = todo.pop()
+        if written or isinstance(value, _Number):
+            out.append(value)
+        elif isinstance(value, dict):
+            out.append("{")
+            todo.append(("}", True))
+            for i, (k, v) in reversed(list(enumerate(value.items()))):
+                todo += ((v, False), ("," * (i > 0) + json.dumps(k, ensure_ascii=False) + ":", True))
+        elif isinstance(value, list):
+            out.append("[")
+            todo.append(("]", True))
+            for i in reversed(range(len(value))):
+                todo += ((value[i], False), ("," * (i > 0), True))
+        else:
+            out.append(json.dumps(value, ensure_ascii=False))
+    return "".join(out)
 
 
 def _field(record: dict, name: str):
@@ -71,10 +148,8 @@ def feed_records(text: str | None) -> list[dict]:
         if not line.strip(" \t"):
             continue
         try:
-            value = json.loads(line, parse_constant=_reject_constant, parse_int=_Number,
-                               parse_float=_Number)
-        except (ValueError, RecursionError):
-            # RecursionError: nesting deeper than the reader can follow
+            value = parse_json(line)
+        except ValueError:
             emit(None)
             continue
         if isinstance(value, dict):

@@ -1,10 +1,12 @@
 """Reading fields out of leak-site pages.
 
-Pages are parsed with the standard library's tokenizer into a light tree under these
-rules: no end tag is implied, an end tag closes back to the nearest open element of its
-name, stray end tags are ignored and void elements never open. Entities are decoded.
-Comments, script and style give no text. Selectors are descendant chains of compound
-steps (`tag`, `.class`, `tag.class`, `#id`); classes match by whitespace-separated token.
+Pages are read from front to back into a light tree under these rules: no end tag is
+implied, an end tag closes back to the nearest open element of its name, stray end tags are
+ignored and void elements never open. Entities are decoded. Comments, script and style give
+no text. Every character is read a fixed number of times, whatever a page holds, so a
+hostile one takes no longer than another of its size. Selectors are descendant chains of
+compound steps (`tag`, `.class`, `tag.class`, `#id`); classes match by whitespace-separated
+token.
 
 Each page is parsed once per pass; the Arrow UDFs at the bottom return every field a
 job needs from that one parse.
@@ -14,7 +16,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from collections.abc import Iterator
+from html import unescape
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -55,70 +58,154 @@ class Element:
         return _ASCII_SPACE.split(value.strip()) if value else []
 
 
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = Element("#document", {}, None)
-        self.open: list[Element] = [self.root]
-        self.open_tags: Counter = Counter()
+_TAG_NAME = re.compile(r"[a-zA-Z][^\t\n\r\f />\x00]*+")
+# What comes next inside a tag: its end, or an attribute's name and perhaps an equals sign.
+_NEXT_ATTRIBUTE = re.compile(r"[\s/]*+(?:(>)|([^\s/>][^\s/=>]*+)(\s*+=++\s*+)?+)")
+_BARE_VALUE = re.compile(r"[^>\s]*+")
+_END_TAG_NAME = re.compile(r"\s*+([a-zA-Z][-.a-zA-Z0-9:_]*+)\s*+>")
+_SECTION = re.compile(r"\s*+([a-zA-Z][-_.a-zA-Z0-9]*+)")
+_SECTION_ENDS = {**dict.fromkeys(("temp", "cdata", "ignore", "include", "rcdata"), r"]\s*+]\s*+>"),
+                 **dict.fromkeys(("if", "else", "endif"), r"]\s*+>")}
 
-    def _add_text(self, data: str, node_type=str) -> None:
-        children = self.open[-1].children
-        if node_type is str and children and type(children[-1]) is str:
-            children[-1] = children[-1] + data
-        else:
-            children.append(node_type(data))
-
-    @staticmethod
-    def _attrs(pairs) -> dict:
-        """Attribute map; a repeated attribute keeps its first value, as HTML parsing does."""
-        out = {}
-        for k, v in pairs:
-            out.setdefault(k, "" if v is None else v)
-        return out
-
-    def handle_starttag(self, tag, attrs):
-        element = Element(tag, self._attrs(attrs), self.open[-1])
-        self.open[-1].children.append(element)
-        if tag not in VOID_ELEMENTS:
-            self.open.append(element)
-            self.open_tags[tag] += 1
-
-    def parse_marked_section(self, i, report=1):
-        """A malformed <![...> is a comment up to its '>', and reading goes on after it."""
-        try:
-            return super().parse_marked_section(i, report)
-        except AssertionError:
-            return self.parse_bogus_comment(i)
+#: Kinds of what tokens() yields.
+START, END, TEXT, COMMENT = "start", "end", "text", "comment"
 
-    def handle_startendtag(self, tag, attrs):
-        element = Element(tag, self._attrs(attrs), self.open[-1])
-        self.open[-1].children.append(element)
 
-    def handle_endtag(self, tag):
-        # an end tag that closes nothing is ignored without a search
-        while self.open_tags[tag]:
-            closed = self.open.pop().tag
-            self.open_tags[closed] -= 1
-            if closed == tag:
-                return
+def _attributes(markup: str, at: int, last_end: int) -> tuple[dict, int, bool]:
+    """A start tag's attributes, from the end of its name on, where the tag ends and whether
+    it closes its element.
+
+    A repeated attribute keeps its first value. last_end is the page's last '>'. A quoted
+    value counts as one only if it closes before that; otherwise it ends like an unquoted
+    value. So every tag that begins before last_end has an end, and none is read again.
+    """
+    attrs = {}
+    while True:
+        found = _NEXT_ATTRIBUTE.match(markup, at)
+        at = found.end()
+        if found[1]:
+            return attrs, at, found[0].endswith("/>")
+        value = ""
+        if found[3]:
+            quote = markup[at]
+            end = markup.find(quote, at + 1, last_end) if quote in "\"'" else -1
+            if end >= 0:
+                value, at = markup[at + 1:end], end + 1
+            else:
+                bare = _BARE_VALUE.match(markup, at)
+                value, at = bare[0], bare.end()
+        attrs.setdefault(found[2].lower(), unescape(value) if "&" in value else value)
+
 
-    def handle_data(self, data):
-        if data:
-            self._add_text(data)
+def tokens(markup: str) -> Iterator[tuple]:
+    """A page's parts in order: (START, tag, attributes, whether it closes itself),
+    (END, tag), (TEXT, text with entities decoded) and (COMMENT, text).
 
-    def handle_comment(self, data):
-        self._add_text(data, Comment)
+    The content of script and style is one text; if such an element is never closed, the page
+    ends with it. Markup that is cut off is text.
+    """
+    at, size, last_end = 0, len(markup), markup.rfind(">")
+    missing = set()
+
+    def end_of(pattern: str, start: int) -> int:
+        """Where the next match ends, or -1; what is missing once is not looked for again."""
+        found = None if pattern in missing else re.compile(pattern, re.I).search(markup, start)
+        if found is None:
+            missing.add(pattern)
+            return -1
+        return found.end()
+
+    while at < size:
+        if markup[at] != "<":
+            end = markup.find("<", at)
+            end = end if end >= 0 else size
+            yield TEXT, unescape(markup[at:end])
+            at = end
+            continue
+        if at > last_end:
+            # no tag ends any more
+            yield TEXT, unescape(markup[at:])
+            return
+        follows = markup[at + 1]
+        if name := _TAG_NAME.match(markup, at + 1):
+            tag = name[0].lower()
+            attrs, at, closed = _attributes(markup, name.end(), last_end)
+            yield START, tag, attrs, closed
+            if tag in NON_TEXT_ELEMENTS and not closed:
+                end = end_of(rf"</\s*+{tag}\s*+>", at)
+                if end < 0:
+                    return
+                yield TEXT, markup[at:markup.rindex("<", at, end)]
+                yield END, tag
+                at = end
+        elif follows == "/":
+            if name := _END_TAG_NAME.match(markup, at + 2):
+                yield END, name[1].lower()
+                at = name.end()
+            else:
+                name, end = _TAG_NAME.match(markup, at + 2), markup.find(">", at)
+                if name:
+                    yield END, name[0].lower()
+                elif end > at + 2:
+                    yield COMMENT, markup[at + 2:end]
+                at = end + 1
+        elif follows in "!?":
+            end, comment = -1, None
+            if markup.startswith("<!--", at):
+                end = end_of(r"--\s*+>", at + 4)
+                comment = markup[at + 4:markup.rfind("--", at + 4, end)] if end >= 0 else None
+            elif markup.startswith("<![", at) and (section := _SECTION.match(markup, at + 3)) \
+                    and section[1].lower() in _SECTION_ENDS:
+                end = end_of(_SECTION_ENDS[section[1].lower()], at + 3)
+            else:
+                end = markup.find(">", at) + 1
+                if follows == "!" and markup[at + 2:at + 9].lower() != "doctype":
+                    comment = markup[at + 2:end - 1]
+            if end < 0:
+                end = markup.find(">", at) + 1
+                yield TEXT, unescape(markup[at:end])
+            elif comment is not None:
+                yield COMMENT, comment
+            at = end
+        else:
+            yield TEXT, "<"
+            at += 1
 
 
 def parse_html(markup: str) -> Element:
-    builder = _TreeBuilder()
-    try:
-        builder.feed(markup)
-        builder.close()
-    except (AssertionError, ValueError, IndexError):
-        pass
-    return builder.root
+    """The page's elements under a root; neighbouring texts are one child."""
+    root = Element("#document", {}, None)
+    opened, open_tags, text = [root], Counter(), []
+
+    def end_text() -> None:
+        if text:
+            opened[-1].children.append("".join(text))
+            text.clear()
+
+    for kind, value, *more in tokens(markup):
+        if kind == TEXT:
+            if value:
+                text.append(value)
+        elif kind == START:
+            end_text()
+            element = Element(value, more[0], opened[-1])
+            opened[-1].children.append(element)
+            if value not in VOID_ELEMENTS and not more[1]:
+                opened.append(element)
+                open_tags[value] += 1
+        elif kind == COMMENT:
+            end_text()
+            opened[-1].children.append(Comment(value))
+        # an end tag that closes nothing is ignored without a search
+        elif open_tags[value]:
+            end_text()
+            while True:
+                closed = opened.pop().tag
+                open_tags[closed] -= 1
+                if closed == value:
+                    break
+    end_text()
+    return root
 
 
 # ---------------------------------------------------------------- selectors

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from leakledger.functions.html import (detail_fields, direct_texts, link_targets,
@@ -121,3 +122,26 @@ def test_unclosed_and_stray_tags_take_linear_time():
     page = "<div class=b>" + "<p>x" * 50_000 + "</i>" * 50_000 + "<p><strong>website:</strong> y</div>"
     assert "True" in str(detail_fields(page, "h1", "div.b", ["website:", "other"]))
     assert time.process_time() - start < 20
+
+
+@pytest.mark.parametrize("pattern", ["<a ", '<a b="', "<!-- ", "<a b='>", "</ ", "<script ", '<a <a b=">"', "< ", "<![cdata["])
+@pytest.mark.parametrize("tail", ["", ">", "'>", '">'])
+def test_hostile_pages_take_time_in_proportion(pattern, tail):
+    # made-up pages of markup that never ends
+    import time
+
+    def taken(size):
+        start = time.process_time()
+        parse_html(pattern * (size // len(pattern)) + tail)
+        return time.process_time() - start
+
+    assert taken(400_000) < 3 * taken(200_000) + 0.3
+
+
+def test_markup_that_is_cut_off_is_text():
+    assert node_text(parse_html('a<b class="x">b</b><i title="')) == 'ab<i title="'
+    assert node_text(parse_html("a<!-- b>c")) == "a<!-- b>c"
+    link = parse_html('<a href="/x>one</a>').children[0]
+    assert link.attrs == {"href": '"/x'} and node_text(link) == "one"
+    closed = parse_html("<a href=/x/>one</a><b/>two").children
+    assert [getattr(c, "tag", c) for c in closed] == ["a", "b", "two"]
