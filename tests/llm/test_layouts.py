@@ -1,4 +1,6 @@
 """Chat layouts, page text and URL verdicts on small made-up rows."""
+import time
+
 import pytest
 from leakledger.llm import chat, page_text, url_filter
 
@@ -71,11 +73,40 @@ def test_repeats_are_counted_over_a_whole_host(spark):
     note = "all rights reserved by the people who wrote this page long ago"
     pages = spark.range(12_000).selectExpr(
         "id page_id", "concat('http://large.test/', id) url",
-        f"concat('<div>story ', id, '</div>', if(id % 600 = 0, '<div>{note}</div>', '')) html")
+        f"concat('<div>story ', id, '</div>', if(id % 3 > 0, '<div>{note}</div>', '')) html")
     got = page_text.main_text(pages)
     assert got.count() == 12_000 and got.where("text <> concat('story ', page_id)").count() == 0
 
 
+def test_a_phrase_on_few_pages_of_a_large_host_stays(spark):
+    phrase = "the court said on monday that it would hear the case next year"
+    pages = spark.range(2_000).selectExpr(
+        "id page_id", "concat('http://large.test/', id) url",
+        f"concat('<div>story ', id, '</div>', if(id % 40 = 0, '<div>{phrase}</div>', '')) html")
+    got = page_text.main_text(pages)
+    assert got.where(f"text = concat('story ', page_id, ' {phrase}')").count() == 50
+
+
+# made-up adverts, notices and comments inside and beside an article
+@pytest.mark.parametrize("aside", [
+    '<p class="advertisement">buy</p>', '<span class="advert">buy</span>', "<p hidden>buy</p>", "<p hidden>buy",
+    '<div class="comments-section"><p>buy</p></div>', '<div class="ad_box">buy</div>',
+    '</article><article class="comment">buy</article><article>', '<b style="display: none">buy</b>',
+    '<span class="ad">buy<span>buy</span>buy</span>', "<template><p>buy</p></template>"])
+def test_what_is_not_the_article_goes(aside):
+    page = f"<article><p>one</p>{aside}<p>two <em class='comment'>three</em></p><div class='shared-study'>four</div></article>"
+    assert " ".join(line for kind, line in page_text.blocks(page) if kind) == "one two three four"
+
+
+@pytest.mark.parametrize("pattern", ['<a b="x" ', '<a b="', "<script ", "<p hidden>", "<!-- "])
+def test_pages_cut_off_inside_a_tag_are_read_at_once(pattern):
+    # made-up pages of unfinished markup
+    start = time.process_time()
+    page_text.blocks("<article>text" + pattern * 20_000)
+    page_text.blocks("<article>text" + pattern * 20_000 + ">")
+    assert time.process_time() - start < 5
+
+
 def test_versions_of_an_article_keep_their_words(spark):
     story = " ".join(f"word{i}" for i in range(40))
     rows = [(i, f"http://a.test/{i}", f"<div>{story} version {i}</div>" if i < 3 else f"<div>page {i}</div>")
