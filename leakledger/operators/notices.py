@@ -140,21 +140,20 @@ def json_notices(files: DataFrame) -> DataFrame:
     return normalize_feed_records(json_feed_records(files))
 
 
-def notices_by_profile(files: DataFrame, profiles: DataFrame, nested_only: bool = False,
-                       keep: tuple = ()) -> DataFrame:
-    """Every capture file normalised by its site's profile: html, json, or nothing.
+def notice_lists(files: DataFrame, profiles: DataFrame, nested_only: bool = False,
+                 keep: tuple = ()) -> DataFrame:
+    """One row per capture file of an html or json site: the columns of `keep` and notices,
+    an array with the file's notices (empty for a feed without records).
 
-    files: capture files with sha256, sitename, length and value. Sites whose profile is
-    'raw', or that have no profile, give no rows. One scan serves both formats: each
-    Python pass sees only the rows of its own format (the others get NULL), and one
-    explode turns a page into its one notice or a feed file into its records. Columns
-    named in `keep` are carried through from the file row.
+    files: capture files with sha256, sitename, length and value. One scan serves both
+    formats: each Python pass sees only the rows of its own format (the others get NULL).
     """
     joined = with_profiles(files, profiles).where(F.col("data_type").isin("html", "json"))
     is_html = F.col("data_type") == "html"
     is_json = F.col("data_type") == "json"
     staged = spread(joined.select(
-        "sha256", "sitename", "length", "data_type", *PROFILE_COLUMNS, *keep,
+        "sha256", "sitename", "length", "data_type", *PROFILE_COLUMNS,
+        *(c for c in keep if c not in ("sha256", "sitename", "length")),
         F.when(is_html, clean_page_text(F.col("value"))).alias("text"),
         F.when(is_json, F.col("value")).alias("feed")))
     parsed = extract_detail_fields(staged, nested_only=nested_only).withColumn(
@@ -163,6 +162,17 @@ def notices_by_profile(files: DataFrame, profiles: DataFrame, nested_only: bool
                                F.col("sha256"), F.col("sitename"))
     feed_notices = F.transform(F.col("recs"),
                                lambda r: _feed_notice(r, F.col("sha256"), F.col("sitename")))
-    rows = parsed.select(*keep, F.explode(
-        F.when(is_html, F.array(html_notice)).otherwise(feed_notices)).alias("n"))
+    return parsed.select(*keep, F.when(is_html, F.array(html_notice)).otherwise(feed_notices)
+                         .alias("notices"))
+
+
+def notices_by_profile(files: DataFrame, profiles: DataFrame, nested_only: bool = False,
+                       keep: tuple = ()) -> DataFrame:
+    """Every capture file normalised by its site's profile: html, json, or nothing.
+
+    files: capture files with sha256, sitename, length and value. Sites whose profile is
+    'raw', or that have no profile, give no rows. A page gives its one notice, a feed file one
+    for each record. Columns named in `keep` are carried through from the file row.
+    """
+    rows = notice_lists(files, profiles, nested_only, keep).select(*keep, F.explode("notices").alias("n"))
     return rows.select(*[F.col("n")[c].alias(c) for c in NOTICE_COLUMNS], *keep)

@@ -18,6 +18,7 @@ from leakledger.operators.notices import (PROFILE_COLUMNS, clean_page_text,
                                           json_notices, normalize_feed_records,
                                           notices_by_profile, with_profiles)
 from leakledger.plans.common import load, store_files
+from leakledger.plans.notice_store import current_notices
 from leakledger.sources.raw_store import STORE_PREFIX, capture_files
 from leakledger.schemas import NOTICE_COLUMNS
 from leakledger.sources.sinks import (STORE_KEYS, append_notices, clustered_for_write,
@@ -284,8 +285,7 @@ def notice_provenance(spark: SparkSession, folder: str) -> DataFrame:
     nulls_last = [x for c in logged.columns[1:] for x in (F.col(c).isNull().alias(f"no_{c}"), c)]
     first = logged.groupBy("sha256").agg(F.count(F.lit(1)).alias("log_rows"),
                                          F.min(F.struct(*nulls_last)).alias("v"))
-    notices = notices_by_profile(store_files(spark, folder), load(spark, folder, "site_profiles"),
-                                 keep=("path",))
+    notices = current_notices(spark, folder)
     return notices.select("sha256", "sitename", "company", "path").join(first, "sha256", "left") \
         .select("sha256", "sitename", "company", "path", "v.visited_at", "v.request_url",
                 "v.response_url", "v.status_code",
@@ -296,7 +296,7 @@ def notice_provenance(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and distinct capture files per site and parse error ('ok' for none)."""
-    notices = notices_all_sites(spark, folder)
+    notices = current_notices(spark, folder)
     return notices.groupBy("sitename", F.coalesce("parse_error", F.lit("ok")).alias("parse_error")) \
         .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("sha256").alias("files"))
 

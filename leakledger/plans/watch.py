@@ -10,8 +10,9 @@ from leakledger.functions.text import utf8_text
 from leakledger.functions.urls import canonical_url
 from leakledger.operators.captures import build_captures, is_capture
 from leakledger.operators.notices import notices_by_profile
-from leakledger.plans.common import load, store_files
+from leakledger.plans.common import load
 from leakledger.plans.crawl import delisted_links
+from leakledger.plans.notice_store import current_notices
 from leakledger.plans.victims import victim_input
 from leakledger.session import materialize
 
@@ -120,6 +121,4 @@ def watchlist_screening(spark: SparkSession, folder: str,
     """
     if watchlist is None:
         watchlist = load(spark, folder, "notice_archive")
-    notices = notices_by_profile(store_files(spark, folder), load(spark, folder, "site_profiles"),
-                                 keep=("modification_time",))
-    return screen(notices, watchlist)
+    return screen(current_notices(spark, folder), watchlist)

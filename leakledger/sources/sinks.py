@@ -78,6 +78,32 @@ def _fs_and_path(spark, path: str):
     return fs, hpath, jvm
 
 
+def replace_text(spark, path: str, text: str) -> None:
+    """Put a small text file in place of another in one step, so no reader finds none."""
+    folder, name = path.rsplit("/", 1)
+    fs, pointer, jvm = _fs_and_path(spark, path)
+    staged = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.{uuid.uuid4().hex}")
+    out = fs.create(staged, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    qualified = [fs.makeQualified(p) for p in (staged, pointer)]
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        qualified[0].toUri(), spark._jsc.hadoopConfiguration()).rename(*qualified, overwrite)
+
+
+def read_text(spark, path: str) -> str | None:
+    """A small text file's first line, or None if there is no such file."""
+    fs, pointer, jvm = _fs_and_path(spark, path)
+    if not fs.exists(pointer):
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(pointer), "UTF-8"))
+    line = reader.readLine()
+    reader.close()
+    return line
+
+
 def write_snapshot(df: DataFrame, table_root: str) -> str:
     """Write df as a new snapshot folder and switch the table's pointer to it.
 
@@ -85,34 +111,17 @@ def write_snapshot(df: DataFrame, table_root: str) -> str:
     never a mix. The pointer is replaced by writing a new file and renaming it over the
     old one. Returns the snapshot path.
     """
-    spark = df.sparkSession
     root = table_root.rstrip("/")
     snapshot = f"{root}/snapshot-{uuid.uuid4().hex}"
     df.write.mode("error").parquet(snapshot)
-    fs, pointer, jvm = _fs_and_path(spark, f"{root}/_CURRENT")
-    staged = jvm.org.apache.hadoop.fs.Path(f"{root}/_CURRENT.{uuid.uuid4().hex}")
-    out = fs.create(staged, True)
-    out.write(bytearray(os.path.basename(snapshot).encode("utf-8")))
-    out.close()
-    # one step that replaces the old pointer, so no reader or restart finds none
-    overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    qualified = [fs.makeQualified(p) for p in (staged, pointer)]
-    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        qualified[0].toUri(), spark._jsc.hadoopConfiguration()).rename(*qualified, overwrite)
+    replace_text(df.sparkSession, f"{root}/_CURRENT", os.path.basename(snapshot))
     return snapshot
 
 
 def current_snapshot(spark, table_root: str) -> str | None:
     root = table_root.rstrip("/")
-    fs, pointer, _ = _fs_and_path(spark, f"{root}/_CURRENT")
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
-    name = reader.readLine()
-    reader.close()
-    return f"{root}/{name}"
+    name = read_text(spark, f"{root}/_CURRENT")
+    return name and f"{root}/{name}"
 
 
 def read_snapshot(spark, table_root: str, schema=None) -> DataFrame | None:
