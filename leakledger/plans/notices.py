@@ -21,8 +21,9 @@ from leakledger.plans.common import load, store_files
 from leakledger.plans.notice_store import current_notices
 from leakledger.sources.raw_store import STORE_PREFIX, capture_files
 from leakledger.schemas import NOTICE_COLUMNS
-from leakledger.sources.sinks import (STORE_KEYS, append_notices, clustered_for_write,
-                                      replace_partitions)
+from leakledger.session import drop_scratch, scratch_table
+from leakledger.sources.sinks import (STORE_KEYS, append_notices, clustered_for_write, empty_partition,
+                                      folder_names, partition_values, replace_partitions)
 
 log = logging.getLogger(__name__)
 
@@ -254,19 +255,50 @@ def _store_range(spark: SparkSession, folder: str, from_date: str, to_date: str)
 
 
 def notices_backfill_range(spark: SparkSession, folder: str, from_date: str = "00000000",
-                           to_date: str = "99999999", target: str | None = None) -> DataFrame:
+                           to_date: str = "99999999", target: str | None = None,
+                           run: str | None = None, days_at_once: int = 30) -> DataFrame:
     """Notices of the capture files whose store day lies in [from_date, to_date].
 
-    With a target partitioned by day, one write replaces the days in range that give rows
-    (dynamic partition overwrite). A re-run replaces them again, also after a stop or with
-    changed profiles; days outside the range are untouched.
+    With a target partitioned by day, the days in range are replaced there, some at a time,
+    and days of the target that give no rows any more are emptied; days outside the range are
+    untouched. A run that is given a name notes its finished days beside them. Started again
+    under that name after a stop, it goes on with the others.
     """
     files = _store_range(spark, folder, from_date, to_date)
     profiles = load(spark, folder, "site_profiles")
-    out = notices_by_profile(files, profiles, keep=("date",))
     if target is not None:
-        replace_partitions(out, target, ["date"])
-    return out
+        stored = partition_values(spark, target, "date")
+        # one short text for each day
+        days = {r[0] for r in files.select("date").distinct().collect()} \
+            | {d for d in stored if from_date <= d <= to_date}
+        days = sorted(days - (finished_days(spark, target, run) if run else set()))
+        for at in range(0, len(days), days_at_once):
+            some = days[at:at + days_at_once]
+            part, path = scratch_table(notices_by_profile(
+                _store_range(spark, folder, some[0], some[-1]).where(F.col("date").isin(some)),
+                profiles, keep=("date",)), "backfilled-days")
+            replace_partitions(part, target, ["date"])
+            given = {r[0] for r in part.select("date").distinct().collect()}
+            for day in stored.intersection(some) - given:
+                empty_partition(part, target, "date", day)
+            drop_scratch(spark, path)
+            if run:
+                spark.createDataFrame([(run, day) for day in some], FINISHED_DAYS) \
+                    .coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{FINISHED}")
+    return notices_by_profile(files, profiles, keep=("date",))
+
+
+#: Where a target notes the days that named runs have finished; readers of the target skip it.
+FINISHED, FINISHED_DAYS = "_finished_days", "run string, date string"
+
+
+def finished_days(spark: SparkSession, target: str, run: str) -> set[str]:
+    """Days that a backfill of this name has replaced."""
+    path = f"{target.rstrip('/')}/{FINISHED}"
+    if not folder_names(spark, path):
+        return set()
+    return {r["date"] for r in spark.read.schema(FINISHED_DAYS).parquet(path).where(F.col("run") == run)
+            .select("date").distinct().collect()}
 
 
 def notice_provenance(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,6 +71,26 @@ def replace_partitions(df: DataFrame, target: str, keys: list[str]) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def folder_names(spark, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    fs, hpath, _ = _fs_and_path(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def partition_values(spark, target: str, key: str) -> set[str]:
+    """Values of the partition column that a stored table has folders for."""
+    unescape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    return {unescape(name.partition("=")[2]) for name in folder_names(spark, target)
+            if name.startswith(f"{key}=")}
+
+
+def empty_partition(df: DataFrame, target: str, key: str, value: str) -> None:
+    """Overwrite one partition of a stored table with no rows of df's columns."""
+    folder = df.sparkSession._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils \
+        .getPartitionPathString(key, value)
+    df.drop(key).limit(0).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{folder}")
+
+
 def _fs_and_path(spark, path: str):
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
