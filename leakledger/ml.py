@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from leakledger.functions.text import utf8_text
 from leakledger.operators.captures import is_successful
-from leakledger.plans.common import distinct_responses, load
+from leakledger.plans.common import load, row_fingerprint
 from leakledger.session import scratch_dir
 from leakledger.sources.raw_store import capture_files
 
@@ -67,9 +67,10 @@ def kind_pipeline(num_features: int = 1 << 12) -> Pipeline:
 
 
 def labelled_responses(spark: SparkSession, folder: str) -> DataFrame:
-    ok = distinct_responses(spark, folder, "kind", "fetched_at", "body", where=is_successful(
-        F.col("status")) & F.col("kind").isin(*KINDS))
-    return body_features(ok).withColumn("label", kind_label(F.col("kind")))
+    ok = load(spark, folder, "responses").where(is_successful(F.col("status")) & F.col("kind").isin(*KINDS))
+    once = ok.select(row_fingerprint(ok).alias("row_hash"), "kind", "fetched_at", "body") \
+        .dropDuplicates(["row_hash"]).drop("row_hash")
+    return body_features(once).withColumn("label", kind_label(F.col("kind")))
 
 
 def time_cutoff(data: DataFrame, share: float = TRAIN_SHARE):

@@ -10,7 +10,8 @@ from leakledger.functions.ids import capture_id
 from leakledger.functions.text import ascii_lower, utf8_text
 from leakledger.functions.urls import url_authority, url_host
 from leakledger.operators.captures import is_successful
-from leakledger.plans.common import distinct_responses, load, row_fingerprint
+from leakledger.plans.common import load, row_fingerprint
+from leakledger.plans.response_index import distinct_responses
 from leakledger.session import materialize
 
 
@@ -39,15 +40,15 @@ def flatten_headers(spark: SparkSession, folder: str) -> DataFrame:
 def header_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Per header name (ASCII lower case): rows having it, sites, multi/empty/bad UTF-8 entries."""
     r = distinct_responses(spark, folder, "sitename", "headers", keep_key=True)
-    entries = r.select("_row", "sitename", F.explode(F.map_entries("headers")).alias("h"))
+    entries = r.select("row_hash", "sitename", F.explode(F.map_entries("headers")).alias("h"))
     first = F.try_element_at(F.col("h.value"), F.lit(1))
     flagged = entries.select(
-        "_row", "sitename", ascii_lower(F.col("h.key")).alias("name"),
+        "row_hash", "sitename", ascii_lower(F.col("h.key")).alias("name"),
         (F.coalesce(F.size("h.value"), F.lit(0)) >= 2).alias("multi"),
         (F.coalesce(F.size("h.value"), F.lit(0)) == 0).alias("empty"),
         (first.isNotNull() & ~F.is_valid_utf8(first.cast("string"))).alias("bad"))
     return flagged.groupBy("name").agg(
-        F.countDistinct("_row").alias("rows"), F.countDistinct("sitename").alias("sites"),
+        F.countDistinct("row_hash").alias("rows"), F.countDistinct("sitename").alias("sites"),
         F.count(F.when(F.col("multi"), 1)).alias("multi"),
         F.count(F.when(F.col("empty"), 1)).alias("empty"),
         F.count(F.when(F.col("bad"), 1)).alias("bad_utf8"))
@@ -77,9 +78,9 @@ def domain_rotation(spark: SparkSession, folder: str) -> DataFrame:
 
 def redirect_report(spark: SparkSession, folder: str) -> DataFrame:
     """Requests whose final URL differs from the requested one, per site."""
-    r = distinct_responses(spark, folder, "sitename", "request_url", "url", "fetched_at")
-    return r.where(F.col("request_url") != F.col("url")) \
-        .groupBy("sitename", "request_url", "url").agg(
+    r = distinct_responses(spark, folder, "sitename", "request_url", "url", "fetched_at",
+                           where=F.col("request_url") != F.col("url"))
+    return r.groupBy("sitename", "request_url", "url").agg(
             F.count(F.lit(1)).alias("rows"),
             F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
 
@@ -160,7 +161,7 @@ def outage_runs(rows: DataFrame, bucket: str = "hour") -> DataFrame:
 def crawl_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per crawl: sites, requests by kind, successes, bytes and first/last fetch."""
     r = distinct_responses(spark, folder, "crawl_id", "sitename", "kind", "status",
-                           "fetched_at", F.length("body").cast("long").alias("n"))
+                           "fetched_at", F.col("body_length").alias("n"))
     return r.groupBy("crawl_id").agg(
         F.countDistinct("sitename").alias("sites"),
         F.count(F.when(F.col("kind") == "landing", 1)).alias("landing"),
@@ -183,8 +184,8 @@ def page_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     successful, body_hash = is_successful(F.col("status")), F.sha2("body", 256).alias("h")
     ok = materialize(distinct_responses(
-        spark, folder, "url", "sitename", "fetched_at", body_hash,
-        F.length("body").cast("long").alias("n"), where=successful), "page-visits")
+        spark, folder, "url", "sitename", "fetched_at", F.col("body_hash").alias("h"),
+        F.col("body_length").alias("n"), where=successful), "page-visits")
     moment = ["url", "fetched_at"]
     tied = ok.groupBy(*moment).agg(F.min("h").alias("least"), F.max("h").alias("most")) \
         .where("least <> most").select(*moment)
@@ -218,7 +219,7 @@ def page_change_events(spark: SparkSession, folder: str) -> DataFrame:
 def response_size_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Body size statistics per site and page kind."""
     sized = distinct_responses(spark, folder, "sitename", "kind",
-                               F.length("body").cast("long").alias("n"))
+                               F.col("body_length").alias("n"))
     return sized.groupBy("sitename", "kind").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("n").cast("long").alias("total_bytes"),
         F.min("n").alias("min_bytes"), F.max("n").alias("max_bytes"),
@@ -228,7 +229,7 @@ def response_size_stats(spark: SparkSession, folder: str) -> DataFrame:
 def body_size_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50/p90/p99 of body size per site (rank error about 1/accuracy)."""
     sized = distinct_responses(spark, folder, "sitename",
-                               F.length("body").cast("long").alias("n"))
+                               F.col("body_length").alias("n"))
     q = sized.groupBy("sitename").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy).alias("q"))
