@@ -38,7 +38,7 @@ def table_notes(spark: SparkSession, root: str) -> dict:
     return _state(spark, root)["notes"]
 
 
-def read_parts(spark: SparkSession, root: str, schema: StructType,
+def read_parts(spark: SparkSession, root: str, schema: StructType | str,
                parts: list[str] | None = None) -> DataFrame:
     """The table's rows, or those of some parts; none if it was never written."""
     stored = _state(spark, root)["parts"]
@@ -49,10 +49,17 @@ def read_parts(spark: SparkSession, root: str, schema: StructType,
     return spark.read.schema(schema).parquet(*paths)
 
 
-def replace_parts(df: DataFrame, root: str, touched: list[str], notes: dict | None = None) -> None:
+def unused_writes(spark: SparkSession, root: str, writes: list[str]) -> list[str]:
+    """Those of the given folders that no part is read from any more."""
+    used = {path.partition("/")[0] for path in _state(spark, root)["parts"].values()}
+    return [path for path in writes if path.rpartition("/")[2] not in used]
+
+
+def replace_parts(df: DataFrame, root: str, touched: list[str], notes: dict | None = None) -> str:
     """Make df the rows of the touched parts, which are named by its column part.
 
-    A touched part without rows is emptied. notes replace those of the table.
+    A touched part without rows is emptied. notes replace those of the table. Returns the
+    folder of the write.
     """
     spark, root = df.sparkSession, root.rstrip("/")
     state, folder = _state(spark, root), f"write-{uuid.uuid4().hex}"
@@ -62,3 +69,4 @@ def replace_parts(df: DataFrame, root: str, touched: list[str], notes: dict | No
     parts = {name: at for name, at in state["parts"].items() if name not in set(touched)}
     parts.update((name.partition("=")[2], f"{folder}/{name}") for name in written if name.startswith(f"{PART}="))
     replace_text(spark, f"{root}/_PARTS", json.dumps({"parts": parts, "notes": notes or {}}))
+    return f"{root}/{folder}"

@@ -23,13 +23,13 @@ from leakledger.operators.captures import CAPTURE_COLUMNS, build_captures, is_ca
 from leakledger.operators.notices import notices_by_profile
 from leakledger.plans.captures import captures_batch_ingest
 from leakledger.plans.common import load, row_fingerprint
-from leakledger.plans.victims import (REGISTRY_COLUMNS, company_sightings, keyed_notices,
-                                      merge_registry, registry_from, registry_of)
+from leakledger.plans.victims import company_sightings, keyed_notices, registry_of
 from leakledger.functions.ids import parse_iso_time, raw_path, visit_timestamp_text
 from leakledger.functions.text import utf8_text
 from leakledger.schemas import NOTICE_COLUMNS, RESPONSES
 from leakledger.session import drop_scratch, make_folder, scratch_dir, scratch_table, use_utc
-from leakledger.sources.sinks import current_snapshot, read_snapshot
+from leakledger.sources.parts import (PART, read_parts, replace_parts, table_notes,
+                                      unused_writes)
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -237,6 +237,23 @@ def site_availability_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_site_availability(spark, out)
 
 
+# ------------------------------------------------------------ state by company
+
+#: Hash buckets that state about companies is split into.
+KEY_BUCKETS = 64
+
+ALERTED = "sitename string, company_key string, batch_id long"
+SIGHTINGS = ("sitename string, company_key string, t string, sha256 string, c long, "
+                       "lo timestamp, hi timestamp")
+REGISTRY = ("sitename string, company_key string, company string, first_seen timestamp, "
+                      "last_seen timestamp, notices long, captures long")
+
+
+def key_bucket():
+    """The bucket of a row's site and company."""
+    return F.pmod(F.xxhash64("sitename", "company_key"), F.lit(KEY_BUCKETS)).cast("string")
+
+
 # ------------------------------------------------------------ alerts
 
 
@@ -255,7 +272,8 @@ def start_new_victim_alerts(spark: SparkSession, source: str, profiles: DataFram
     aggregation keeps, per new key, the notice of the earliest response (checkpointed
     state). Each batch writes its updated keys to updates/batch_id=N, and the keys seen
     for the first time to emitted/batch_id=N, so an alert is emitted once, also when a
-    batch is replayed after a restart.
+    batch is replayed after a restart. Keys already alerted are kept in hash buckets, of
+    which a batch reads and rewrites those of its own keys.
     """
     known_path = f"{out_root}/known_keys"
     if read_or_none(spark, known_path) is None:
@@ -269,18 +287,18 @@ def start_new_victim_alerts(spark: SparkSession, source: str, profiles: DataFram
     rows = first.select("sitename", "company_key", F.col("f.company").alias("company"),
                         F.col("f.sha256").alias("sha256"),
                         F.col("f.fetched_at").alias("first_seen"))
-    updates_path = f"{out_root}/updates"
-    emitted_path = f"{out_root}/emitted"
+    updates_path, alerted_path = f"{out_root}/updates", f"{out_root}/alerted"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _batch_partition_writer(updates_path)(batch, batch_id)
-        earlier = read_or_none(spark, updates_path)
-        new = batch
-        if earlier is not None:
-            seen = earlier.where(F.col("batch_id") < batch_id).select("sitename", "company_key")
-            new = batch.join(seen, ["sitename", "company_key"], "left_anti")
-        _batch_partition_writer(emitted_path)(new, batch_id)
+        batch = batch.withColumn(PART, key_bucket()).persist()
+        _batch_partition_writer(updates_path)(batch.drop(PART), batch_id)
+        touched = [r[0] for r in batch.select(PART).distinct().collect()]
+        earlier = read_parts(spark, alerted_path, ALERTED, touched).where(F.col("batch_id") < batch_id)
+        new = batch.join(earlier, ["sitename", "company_key"], "left_anti")
+        _batch_partition_writer(f"{out_root}/emitted")(new.drop(PART), batch_id)
+        if touched:
+            replace_parts(new.select("sitename", "company_key", F.lit(batch_id).cast("long").alias("batch_id"))
+                          .unionByName(earlier).withColumn(PART, key_bucket()), alerted_path, touched)
         batch.unpersist()
 
     writer = (rows.writeStream.outputMode("update").foreachBatch(write)
@@ -314,8 +332,8 @@ def new_victim_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ registry
 
-#: Registry snapshots of a running stream that stay, so that readers of an older one can finish.
-KEPT_SNAPSHOTS = 3
+#: Folders no longer in use that a running stream keeps, so that readers of them can finish.
+KEPT_WRITES = 3
 
 
 def start_registry_upsert(spark: SparkSession, source: str, profiles: DataFrame,
@@ -324,59 +342,66 @@ def start_registry_upsert(spark: SparkSession, source: str, profiles: DataFrame,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the victim registry current as notices stream in.
 
-    The registry starts from the archive alone. Each batch stores its keyed notices in
-    notices/batch_id=N (overwrite, so replays change nothing), then recomputes the
-    registry rows of the keys it touched from the archive and all stored stream notices
-    of those keys, and upserts them into the registry snapshot. The latest KEPT_SNAPSHOTS
-    snapshots of this run stay and its older ones are removed; those of other runs are left
-    alone.
+    The registry starts from the archive alone. What it is computed from, the sightings of each
+    company counted by site, name and capture, is kept in hash buckets of site and company. A
+    batch adds its sightings to the buckets of its companies and computes their registry rows
+    anew; it neither reads nor writes other buckets, so it costs the same after years. The
+    sightings note the batch they were last given, so a replayed one isn't counted twice.
+
+    The latest KEPT_WRITES folders of this run that are no longer read stay, older ones are
+    removed; those of other runs are left alone.
     """
-    registry_path = f"{out_root}/registry"
-    archive_path = f"{out_root}/archive_keyed"
-    notices_path = f"{out_root}/notices"
-    if read_or_none(spark, archive_path) is None:
-        keyed_notices(archive.select(
-            "sitename", "company", "sha256",
-            parse_iso_time(F.col("timestamp_store")).alias("seen"))) \
-            .write.mode("overwrite").parquet(archive_path)
-    if read_snapshot(spark, registry_path) is None:
-        merge_registry(spark, registry_from(spark.read.parquet(archive_path)), registry_path)
+    sightings, registry = f"{out_root}/sightings", f"{out_root}/registry"
+    bucketed = lambda df: df.withColumn(PART, key_bucket())
+    if "batch" not in table_notes(spark, sightings):
+        rows = keyed_notices(archive.select(
+            "sitename", "company", "sha256", parse_iso_time(F.col("timestamp_store")).alias("seen")))
+        replace_parts(bucketed(company_sightings(rows)), sightings, [], {"batch": -1})
+    if "batch" not in table_notes(spark, registry):
+        replace_parts(bucketed(registry_of(read_parts(spark, sightings, SIGHTINGS))), registry, [], {"batch": -1})
     notices = stream_notices(
         responses_stream(spark, source, file_glob, max_files_per_trigger), profiles)
     rows = notices.select("sitename", "company", "sha256", F.col("fetched_at").alias("seen"))
-    made = []
+    made = {sightings: [], registry: []}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        keyed = keyed_notices(batch).persist()
-        _batch_partition_writer(notices_path)(keyed, batch_id)
-        touched = keyed.select("sitename", "company_key").distinct()
-        history = spark.read.parquet(archive_path).unionByName(
-            spark.read.parquet(notices_path).drop("batch_id"))
-        affected = history.join(touched, ["sitename", "company_key"], "left_semi")
-        level, level_path = scratch_table(company_sightings(affected), "registry-level")
-        merge_registry(spark, registry_of(level), registry_path)
-        drop_scratch(spark, level_path)
-        made.append(current_snapshot(spark, registry_path))
-        if len(made) > KEPT_SNAPSHOTS:
-            drop_scratch(spark, made.pop(0))
-        keyed.unpersist()
+        new, new_path = scratch_table(bucketed(company_sightings(keyed_notices(batch))), "new-sightings")
+        touched = [r[0] for r in new.select(PART).distinct().collect()]
+        if touched and table_notes(spark, sightings)["batch"] < batch_id:
+            merged = read_parts(spark, sightings, SIGHTINGS, touched).unionByName(new.drop(PART)) \
+                .groupBy("sitename", "company_key", "t", "sha256") \
+                .agg(F.sum("c").alias("c"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+            made[sightings].append(replace_parts(bucketed(merged), sightings, touched, {"batch": batch_id}))
+        if touched:
+            made[registry].append(replace_parts(bucketed(registry_of(read_parts(
+                spark, sightings, SIGHTINGS, touched))), registry, touched, {"batch": batch_id}))
+        drop_scratch(spark, new_path)
+        for root, writes in made.items():
+            for path in unused_writes(spark, root, writes)[:-KEPT_WRITES]:
+                drop_scratch(spark, path)
+                writes.remove(path)
 
     writer = (rows.writeStream.outputMode("append").foreachBatch(write)
               .option("checkpointLocation", f"{out_root}/_checkpoints/registry"))
     return _trigger(writer, trigger).start()
 
 
+def read_registry(spark: SparkSession, out_root: str) -> DataFrame:
+    """The registry as of the last finished batch."""
+    return read_parts(spark, f"{out_root}/registry", REGISTRY)
+
+
 def registry_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "registry-stream")
     start_registry_upsert(spark, folder, load(spark, folder, "site_profiles"),
                           load(spark, folder, "notice_archive"), out,
                           "responses.parquet", "availableNow").awaitTermination()
-    return read_snapshot(spark, f"{out}/registry").select(*REGISTRY_COLUMNS)
+    return read_registry(spark, out)
 
 
 __all__ = ["captures_batch_ingest", "captures_stream_ingest", "captures_stream_ingest_job",
            "new_victim_alerts_job", "notices_stream_job", "read_alerts", "read_captures",
-           "read_site_availability", "registry_stream_upsert_job", "responses_stream",
+           "read_registry", "read_site_availability", "registry_stream_upsert_job", "responses_stream",
            "site_availability_job", "start_new_victim_alerts", "start_notices_stream",
            "start_registry_upsert", "start_site_availability", "stream_notices",
            "visit_timestamp_text", "without_redeliveries"]
