@@ -132,15 +132,19 @@ def format_turns(records: DataFrame) -> DataFrame:
 
 
 def read_turns(formatted: DataFrame) -> DataFrame:
-    """formatted records with turns (role, text) and loss_text, the unescaped texts under the
-    loss mask one after another, both read from formatted and loss_mask.
+    """formatted records with turns (role, text), read from formatted, and loss_text: what the
+    loss mask leaves of formatted, unescaped, one run after another.
     """
     parts = F.slice(F.split("formatted", r"<\|im_start\|>"), 2, 1 << 30)
     fields = F.transform(parts, lambda x: F.split(x, r"<\|im_sep\|>|<\|im_end\|>"))
     turns = F.transform(fields, lambda x: F.struct(unescape(x[0]).alias("role"),
                                                    unescape(x[1]).alias("text")))
-    under = F.transform("turns", lambda x, i: F.when(
-        F.col("loss_mask")[i * 3 + 1]["loss"], x["text"]).otherwise(F.lit("")))
+    # a turn has three runs; their lengths say where in it the text lies
+    run = lambda i, k: F.col("loss_mask")[i * 3 + k]
+    before = lambda i, k: sum((run(i, j)["length"] for j in range(k)), F.lit(1))
+    under = F.transform(parts, lambda x, i: F.concat(*(
+        F.when(run(i, k)["loss"], unescape(F.substr(F.concat(F.lit(START), x), before(i, k), run(i, k)["length"])))
+        .otherwise(F.lit("")) for k in range(3))))
     return formatted.withColumn("turns", turns).withColumn("loss_text", F.array_join(under, ""))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,6 +65,11 @@ def _time_of(share: Column) -> Column:
     return here["t"] + F.least(width, step)
 
 
+def text_hash() -> Column:
+    """Hash of the column text; a null text has one too."""
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def mix(documents: DataFrame, schedules: list[Schedule]) -> DataFrame:
     """How often, and when, training sees each document.
 
@@ -74,7 +80,8 @@ def mix(documents: DataFrame, schedules: list[Schedule]) -> DataFrame:
     Sources in the order of their code points, null last, take the schedules in turn. A
     schedule's integral is the source's weight; all targets add up to the size of all
     documents, none above 3 times its source. Documents follow each other in the order of a
-    hash of their id. The words before a document, over all passes, are a share of the
+    hash of their id (of their text if they have none), rows that share an id in the order of
+    text_hash, which is returned too, so that reruns agree. The words before a document, over all passes, are a share of the
     source's demand, and the inverse of the integrated schedule turns that into a training
     position. Whole documents are taken, so a source misses its target by at most half a
     document. Null texts have size 0 and are taken by the same rule.
@@ -87,13 +94,15 @@ def mix(documents: DataFrame, schedules: list[Schedule]) -> DataFrame:
     rows = materialize(documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-        .cast("long").alias("size"), F.xxhash64("doc_id").alias("order")), "mix-sizes")
+        .cast("long").alias("size"), text_hash().alias("text_hash"))
+        .withColumn("order", F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64("doc_id"))),
+        "mix-sizes")
     sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("rows"))
                      .collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
     if not sources:
         return rows.selectExpr("doc_id", "source", "size", "size source_size",
                                "double(size) target", "size taken",
-                               "cast(array() as array<double>) positions")
+                               "cast(array() as array<double>) positions", "text_hash")
     plans = [schedules[i % len(schedules)] for i in range(len(sources))]
     sizes = [r["n"] for r in sources]
     targets = shares(sizes, [p.integrals()[-1] for p in plans])
@@ -109,7 +118,7 @@ def mix(documents: DataFrame, schedules: list[Schedule]) -> DataFrame:
     before = rows.groupBy("source", "bucket").agg(F.sum("size").alias("words")).select(
         F.col("source").alias("s"), F.col("bucket").alias("b"),
         (F.sum("words").over(by_source) - F.col("words")).alias("before"))
-    in_bucket = Window.partitionBy("source", "bucket").orderBy("order", "doc_id") \
+    in_bucket = Window.partitionBy("source", "bucket").orderBy("order", "doc_id", "text_hash") \
         .rowsBetween(*_RUNNING)
     placed = rows.withColumn("upto", F.sum("size").over(in_bucket)) \
         .join(before, F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))) \
@@ -125,19 +134,43 @@ def mix(documents: DataFrame, schedules: list[Schedule]) -> DataFrame:
         "doc_id", "source", "size", "source_size", "target",
         (F.col("size") * F.col("times")).alias("taken"),
         F.when(F.col("times") > 0, F.transform(F.sequence(F.lit(0), F.col("times") - 1), at))
-        .otherwise(F.expr("cast(array() as array<double>)")).alias("positions"))
+        .otherwise(F.expr("cast(array() as array<double>)")).alias("positions"), "text_hash")
 
 
 def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     """The documents' rows as training sees them: repeated as often as taken, sorted by
-    position over all partitions. Documents never taken are left out. Rows that repeat a doc_id each take the positions of one of its rows in mixed.
+    position over all partitions. Documents never taken are left out. Rows that repeat a
+    doc_id and text each take the positions of one of its rows in mixed.
     """
     # in a struct, a missing doc_id equals another
-    at = mixed.groupBy(F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id")).agg(F.collect_list("positions").alias("lists"))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("id")
+    at = mixed.groupBy(key).agg(F.collect_list("positions").alias("lists"))
     # one column holds the whole row, so that no name of documents is taken for another
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
-                            F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("id"))
+                            F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                                     text_hash().alias("text_hash")).alias("id"))
     nth = F.row_number().over(Window.partitionBy("id").orderBy("id"))
     return rows.withColumn("nth", nth).join(at, "id") \
         .select("row", "id", F.explode(F.get("lists", F.col("nth") - 1)).alias("position")) \
         .orderBy("position", "id").select("row.*")
+
+
+def stored_order(documents: DataFrame, *columns: str) -> DataFrame:
+    """Columns of rows read from files that Spark wrote, with training_position: their place,
+    from 0 on, in the frame that was written. Spark reads files in another order than it wrote
+    them in. Rows that come from no files are numbered in the order they have.
+    """
+    columns = [F.col(f"`{c}`") for c in columns]
+    try:
+        documents.select("_metadata.file_name", "_metadata.row_index").schema
+    except AnalysisException:
+        return documents.select(*columns, F.monotonically_increasing_id().alias("training_position"))
+    # the writer numbers its tasks, and the files of each task
+    number = lambda pattern: F.regexp_extract(F.col("_metadata.file_name"), pattern, 1).try_cast("long")
+    file = F.struct(number(r"^part-(\d+)").alias("task"), number(r"-c(\d+)\.").alias("number")).alias("file")
+    # one row for each file
+    earlier = F.sum("n").over(Window.orderBy("file").rowsBetween(*_RUNNING)) - F.col("n")
+    before = documents.groupBy(file).agg(F.count(F.lit(1)).alias("n")).select("file", earlier.alias("earlier"))
+    return documents.select(*columns, file, F.col("_metadata.row_index").alias("row")) \
+        .join(F.broadcast(before), "file") \
+        .select(*columns, (F.col("earlier") + F.col("row")).alias("training_position"))

@@ -12,7 +12,7 @@ from leakledger.llm import (contamination, curriculum, exact_dedup, filter_audit
                             quality, resampling, simhash, token_shards, toxicity)
 from leakledger.llm.common import table
 from leakledger.llm.tokens import byte_bpe_path
-from leakledger.session import scratch_dir
+from leakledger.session import materialize, scratch_dir
 
 #: Id written after each document in token shards.
 END_ID = 2
@@ -60,8 +60,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How often training takes each document, and at which positions."""
-    return curriculum.mix(table(spark, folder, "documents"), SCHEDULES)
+    """How often training takes each document, and at which positions, in the order of the first."""
+    mixed = materialize(curriculum.mix(table(spark, folder, "documents"), SCHEDULES), "source-mix")
+    return mixed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id", "text_hash")
 
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:

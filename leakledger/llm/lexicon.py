@@ -128,7 +128,7 @@ def build(documents: DataFrame, tokenizer_path: str, limit: int = 50_000) -> byt
     """Lexicon of the texts' most frequent words with the tokenizer's ids."""
     words = frequent_words(documents, limit)
     encode = tokens.library_encode(tokens.load_tokenizer(tokenizer_path))
-    return compile_lexicon(dict(zip((w.encode() for w in words), encode(words))))
+    return compile_lexicon({w.encode(): encode(w) for w in words})
 
 
 def token_bytes(tokenizer) -> list[bytes]:
@@ -148,10 +148,9 @@ class Codec:
         tokenizer = tokens.load_tokenizer(tokenizer_path)
         lexicon, merge = Lexicon(image), tokens.library_encode(tokenizer)
 
-        def encode(words: list[str]) -> list[bytes]:
-            found = [lexicon.find(w.encode("utf-8", "replace")) for w in words]
-            unseen = iter(merge([w for w, ids in zip(words, found) if ids is None]))
-            return [next(unseen) if ids is None else ids for ids in found]
+        def encode(word: str) -> bytes:
+            ids = lexicon.find(word.encode("utf-8", "replace"))
+            return merge(word) if ids is None else ids
 
         self.encode = tokens.Encoder(encode)
         self.bytes = token_bytes(tokenizer)

@@ -35,8 +35,8 @@ class QualityModel:
     def probability(self, text: str | None) -> float:
         """Calibrated probability that a text is of good quality."""
         total, count = 0.0, 0
-        for data in ngrams.chunks((text or "").encode("utf-8", "replace").translate(_TABLE), b" "):
-            values = ngrams.weights_at(data, ORDERS, self.weights)
+        for data, size in ngrams.chunks((text or "").encode("utf-8", "replace").translate(_TABLE), b" "):
+            values = ngrams.weights_at(data, size, ORDERS, self.weights)
             total, count = total + float(values.sum()), count + len(values)
         z = self.slope * (self.bias + total / max(1, count)) + self.shift
         return float(1 / (1 + np.exp(-np.clip(z, -50, 50))))
@@ -65,7 +65,7 @@ def train(texts: list[str | None], labels: list[int], class_weight: tuple[float,
     rows, slots, values = [], [], []
     for i, text in enumerate(texts):
         data = (text or "").encode("utf-8", "replace").translate(_TABLE)
-        found = [s for part in ngrams.chunks(data, b" ") for s, _ in ngrams.features(part, ORDERS)]
+        found = [s for part in ngrams.chunks(data, b" ") for s, _ in ngrams.features(*part, ORDERS)]
         if found:
             slot, times = np.unique(np.concatenate(found), return_counts=True)
             rows.append(np.full(len(slot), i, np.int32))

@@ -18,7 +18,7 @@ from leakledger.session import materialize
 #: Buckets that n-grams are hashed into.
 BUCKETS = 10_000
 #: Bytes of text whose words are held at once; a longer text is taken alone.
-AT_ONCE = 1 << 24
+AT_ONCE = 1 << 22
 
 #: What separates words once A to Z are in lower case: ASCII signs and controls.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"

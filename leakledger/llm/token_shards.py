@@ -18,8 +18,10 @@ from leakledger.llm.common import per_worker
 SHARD_TOKENS = 1 << 21
 #: Bits between two stored ranks.
 BLOCK = 512
+#: Stored in place of a missing doc_id.
+NO_ID = -1 << 63
 
-_HEAD = "<4sBIII"
+_HEAD = "<4sB3xII"
 
 
 class WaveletMatrix:
@@ -29,23 +31,24 @@ class WaveletMatrix:
     with a 1, in their old order, so an id's occurrences end up side by side.
     """
 
-    def __init__(self, planes: list[np.ndarray], size: int):
-        self.planes, self.size = planes, size
-        self.ranks, self.zeros = [], []
-        for plane in planes:
-            ones = np.bitwise_count(np.pad(plane, (0, -len(plane) % (BLOCK // 8)))
-                                    .reshape(-1, BLOCK // 8)).sum(1, dtype=np.int64)
-            self.ranks.append(np.concatenate(([0], np.cumsum(ones))))
-            self.zeros.append(size - int(self.ranks[-1][-1]))
+    def __init__(self, planes: list[np.ndarray], ranks: list[np.ndarray], size: int):
+        self.planes, self.ranks, self.size = planes, ranks, size
+        self.zeros = [size - int(r[-1]) for r in ranks]
 
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes = []
-        for bit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            ones = (ids >> bit & 1).astype(bool)
-            planes.append(np.packbits(ones, bitorder="little"))
+        planes, ranks, size = [], [], len(ids)
+        width = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if width <= 16 else np.uint32)
+        for bit in reversed(range(width)):
+            ones = (ids & ids.dtype.type(1 << bit)).astype(bool)
+            plane = np.packbits(ones, bitorder="little")
+            inside = np.bitwise_count(np.pad(plane, (0, -len(plane) % (BLOCK // 8)))
+                                      .reshape(-1, BLOCK // 8)).sum(1, dtype=np.uint32)
+            planes.append(plane)
+            ranks.append(np.concatenate(([0], np.cumsum(inside))).astype("<u4"))
             ids = np.concatenate((ids[~ones], ids[ones]))
-        return cls(planes, len(ids))
+        return cls(planes, ranks, size)
 
     def _rank1(self, level: int, at: int) -> int:
         """Ones before a place of a plane."""
@@ -104,42 +107,53 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """All ids in their order."""
-        values = np.zeros(self.size, np.uint32)
+        values = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.size, bitorder="little").view(bool)
             before = np.empty_like(values)
             before[~ones] = values[:self.zeros[level]]
-            before[ones] = values[self.zeros[level]:] | np.uint32(1 << len(self.planes) - 1 - level)
+            before[ones] = values[self.zeros[level]:] | values.dtype.type(1 << len(self.planes) - 1 - level)
             values = before
-        return values
+        return values.astype(np.uint32)
 
 
-def pack(doc_ids: list[int], lengths: list[int], ids: np.ndarray) -> bytes:
-    """A shard's file: the documents' ids and lengths, then the planes, compressed."""
+def pack(doc_ids: list[int | None], lengths: list[int], ids: np.ndarray) -> bytes:
+    """A shard's file: the documents' ids and lengths, then each plane with its ranks.
+
+    The planes are stored as they are, so any of them can be read without the others.
+    """
     matrix = WaveletMatrix.of(ids)
-    body = b"".join([np.array(doc_ids, "<i8").tobytes(), np.array(lengths, "<u4").tobytes(),
-                     *(p.tobytes() for p in matrix.planes)])
-    return struct.pack(_HEAD, b"WMT1", len(matrix.planes), len(ids), len(doc_ids), len(body)) \
-        + zlib.compress(body, 1)
+    named = np.array([NO_ID if d is None else d for d in doc_ids], "<i8")
+    return b"".join([struct.pack(_HEAD, b"WMT2", len(matrix.planes), len(ids), len(doc_ids)),
+                     named.tobytes(), np.array(lengths, "<u4").tobytes(),
+                     *(x.tobytes() for pair in zip(matrix.ranks, matrix.planes) for x in pair)])
 
 
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
-    """Documents' ids and lengths, and the ids' matrix."""
-    magic, levels, size, docs, _ = struct.unpack_from(_HEAD, data)
-    if magic != b"WMT1":
+    """Documents' ids (NO_ID for a missing one) and lengths, and the ids' matrix.
+
+    Nothing is copied: all of them are views of the file's bytes.
+    """
+    magic, levels, size, docs = struct.unpack_from(_HEAD, data)
+    if magic != b"WMT2":
         raise ValueError("not a token shard")
-    body = zlib.decompress(memoryview(data)[struct.calcsize(_HEAD):])
-    width = (size + 7) // 8
-    planes = [np.frombuffer(body, np.uint8, width, 12 * docs + i * width) for i in range(levels)]
-    return (np.frombuffer(body, "<i8", docs), np.frombuffer(body, "<u4", docs, 8 * docs),
-            WaveletMatrix(planes, size))
+    at = struct.calcsize(_HEAD)
+    doc_ids, lengths = np.frombuffer(data, "<i8", docs, at), np.frombuffer(data, "<u4", docs, at + 8 * docs)
+    at, width, blocks = at + 12 * docs, (size + 7) // 8, -(-size // BLOCK) + 1
+    ranks, planes = [], []
+    for _ in range(levels):
+        ranks.append(np.frombuffer(data, "<u4", blocks, at))
+        planes.append(np.frombuffer(data, np.uint8, width, at + 4 * blocks))
+        at += 4 * blocks + width
+    return doc_ids, lengths, WaveletMatrix(planes, ranks, size)
 
 
 def write_shards(documents: DataFrame, path: str, tokenizer_path: str, end_id: int,
                  shard_tokens: int = SHARD_TOKENS, partitions: int | None = None) -> None:
     """Encode whole texts and store them in shards, by ascending doc_id.
 
-    Each text is followed by end_id; a null text is empty. Spark commits the shards as binary
+    Each text is followed by end_id; a null text is empty. Documents without a doc_id come
+    first. Spark commits the shards as binary
     rows, one for each shard, so they may lie in any store it writes to and a lost task
     leaves no half shard. Ids are split over tasks by sampled ranges of doc_id.
     """
@@ -191,7 +205,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
                 ids, ends = matrix.ids().astype("<u4").tobytes(), np.cumsum(lengths, dtype=np.int64)
                 starts = ends - lengths
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([number] * len(docs), pa.int64()), pa.array(docs), pa.array(starts),
+                    [pa.array([number] * len(docs), pa.int64()), pa.array(docs, mask=docs == NO_ID),
+                     pa.array(starts),
                      pa.array(lengths.astype(np.int64)),
                      pa.array([zlib.crc32(ids[4 * a:4 * b]) for a, b in zip(starts, ends)],
                               pa.int64())],
@@ -199,9 +214,12 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
     found = shards.select("shard", "data").mapInArrow(
         documents, "shard long, doc_id long, at long, n_tokens long, ids_crc32 long")
-    # one narrow row for each shard
-    upto = F.sum("n_tokens").over(Window.orderBy("shard").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow))
-    offsets = shards.select("shard", (upto - F.col("n_tokens")).alias("before"))
+    # sums of whole tasks first, so that no window holds more than a task's shards
+    upto = lambda size, *by: F.sum(size).over(Window.partitionBy(*by[:-1]).orderBy(by[-1]).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)) - F.col(size)
+    sizes = shards.select("shard", "n_tokens", F.shiftright("shard", 32).alias("task"))
+    tasks = sizes.groupBy("task").agg(F.sum("n_tokens").alias("all")).select("task", upto("all", "task").alias("earlier"))
+    offsets = sizes.withColumn("in_task", upto("n_tokens", "task", "shard")).join(tasks, "task") \
+        .select("shard", (F.col("earlier") + F.col("in_task")).alias("before"))
     return found.join(offsets, "shard").select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids_crc32")

@@ -13,11 +13,14 @@ MAX_KNOWN, MAX_LENGTH = 1_000_000, 64
 #: White space that rarely occurs, and pairs of the usual kinds.
 _UNUSUAL = ["\0", "  ", " \n", "\n ", "\n\n",
             *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
-_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-_WORD_END = re.compile(r"(?<=\S)(?=[ \n])")
+#: A word that may follow a line feed, and ASCII signs but the apostrophe after it.
+_PLAIN = re.compile(r"(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@[-`{-~]*)")
 
-#: Pattern of the places where pieces() cuts, for Spark's split().
+#: Places where a space or line feed follows something else than white space, also for
+#: Spark's split(). The tokenizer never joins what such a place separates, so the parts
+#: between them are encoded alone as within the text.
 CUT = r"(?<=\S)(?=[ \n])"
+_CUT = re.compile(CUT)
 
 
 def byte_bpe_path(folder: str | None = None) -> str:
@@ -25,17 +28,6 @@ def byte_bpe_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def pieces(text: str) -> list[str]:
-    """text in parts that byte-level BPE encodes alone as it does within the text.
-
-    A part starts at a space or line feed that follows something else than white space. The
-    tokenizer never joins what such a place separates.
-    """
-    if any(x in text for x in _UNUSUAL):
-        return _WORD_END.split(text)
-    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-
 def load_tokenizer(path: str):
     """The tokenizer without truncation and padding, as one thread."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -56,49 +48,74 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def library_encode(tokenizer) -> Callable[[list[str]], list[bytes]]:
-    """Encodes words to ids as little-endian unsigned 32-bit integers.
+def library_encode(tokenizer) -> Callable[[str], bytes]:
+    """Encodes a word to ids as little-endian unsigned 32-bit integers.
 
-    A plain word goes straight to the tokenizer's merges, and so do the signs after it, as
-    the tokenizer always splits there; all else passes through the whole tokenizer.
+    The tokenizer always splits a line feed, a plain word and the signs after it from each
+    other. So each of them goes straight to the tokenizer's merges, once for all words that
+    differ in the others; all else passes through the whole tokenizer.
     """
-    merges, written = tokenizer.model, dict(enumerate(byte_characters()))
-
-    def encode(words: list[str]) -> list[bytes]:
-        found, others = {}, []
-        for word in words:
-            if plain := _PLAIN.fullmatch(word):
-                ids = [t.id for part in plain.groups() if part for t in merges.tokenize(
-                    part.encode().decode("latin-1").translate(written))]
-                found[word] = array("I", ids).tobytes()
+    merges, letters, known = tokenizer.model.tokenize, byte_characters(), {}
+    written, space, line_feed = dict(enumerate(letters)), letters[32], letters[10]
+
+    def part(text: str) -> bytes:
+        ids = known.get(text)
+        if ids is None:
+            if text.isascii():
+                plain = text.replace(" ", space).replace("\n", line_feed)
             else:
-                others.append(word)
-        encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        found.update((w, array("I", e.ids).tobytes()) for w, e in zip(others, encoded))
-        return [found[w] for w in words]
+                plain = text.encode().decode("latin-1").translate(written)
+            ids = array("I", [t.id for t in merges(plain)]).tobytes()
+            if len(known) > MAX_KNOWN:
+                known.clear()
+            if len(text) <= MAX_LENGTH:
+                known[text] = ids
+        return ids
+
+    def encode(word: str) -> bytes:
+        plain = _PLAIN.fullmatch(word)
+        if not plain:
+            found = tokenizer.encode_batch_fast([word], add_special_tokens=False)
+            return array("I", found[0].ids).tobytes()
+        before, stem, signs = plain.groups()
+        ids = part(stem)
+        if signs:
+            ids += part(signs)
+        return part(before) + ids if before else ids
 
     return encode
 
 
+class _Remembered(dict):
+    """Ids by word; a word that isn't there is encoded when it is asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= MAX_LENGTH:
+            self[word] = ids
+        return ids
+
+
 class Encoder:
-    """Encodes whole texts and remembers the ids of their words."""
+    """Encodes whole texts, cut at the places of CUT, and remembers the ids of their words."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.whole = _Remembered(encode)
+        # most texts are split at spaces, which their words are remembered without
+        self.after_space = _Remembered(lambda w: encode(w if w[:1] == "\n" else " " + w))
 
     def __call__(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""
-        parts = pieces(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, parts))
-        except KeyError:
-            pass
-        if len(self.known) > MAX_KNOWN:
-            self.known.clear()
-        new = list(set(parts).difference(self.known))
-        self.known.update(zip(new, self.encode(new)))
-        ids = b"".join(map(self.known.__getitem__, parts))
-        for part in new:
-            if len(part) > MAX_LENGTH:
-                del self.known[part]
-        return ids
+        for known in (self.whole, self.after_space):
+            if len(known) > MAX_KNOWN:
+                known.clear()
+        if not text:
+            return b""
+        if any(x in text for x in _UNUSUAL):
+            return b"".join(map(self.whole.__getitem__, _CUT.split(text)))
+        first, *others = text.replace("\n", " \n").split(" ")
+        return (self.whole[first] if first else b"") + b"".join(map(self.after_space.__getitem__, others))

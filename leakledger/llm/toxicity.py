@@ -58,10 +58,10 @@ def train(texts: list[str | None], labels: list[int], class_weight: tuple[float,
     seen, slots, sentences, bags, count = np.zeros((2, n_slots)), [], [], [], 0
     for doc, text in enumerate(texts):
         own = []
-        for data in ngrams.chunks(_plain(text), b"\n"):
-            starts = _sentence_starts(data)
-            for found, where in ngrams.features(data, ORDERS):
-                place = np.arange(len(data))[where] if isinstance(where, slice) else where
+        for data, size in ngrams.chunks(_plain(text), b"\n"):
+            starts = _sentence_starts(data[:size])
+            for found, where in ngrams.features(data, size, ORDERS):
+                place = np.arange(size)[where] if isinstance(where, slice) else where
                 slots.append(found)
                 sentences.append((np.searchsorted(starts, place, "right") - 1 + count)
                                  .astype(np.int32))
@@ -104,9 +104,9 @@ def judge(model: SentenceModel, text: str | None,
           report: float = 0.5) -> tuple[float, list[tuple[int, float]]]:
     """A text's score, and number and score of each sentence that reaches report."""
     clean_log, found, count = 0.0, [], 0
-    for data in ngrams.chunks(_plain(text), b"\n"):
-        starts = _sentence_starts(data)
-        z = model.bias + np.add.reduceat(ngrams.weights_at(data, ORDERS, model.weights), starts)
+    for data, size in ngrams.chunks(_plain(text), b"\n"):
+        starts = _sentence_starts(data[:size])
+        z = model.bias + np.add.reduceat(ngrams.weights_at(data, size, ORDERS, model.weights), starts)
         clean_log -= float(_softplus(z).sum())
         for i in np.flatnonzero(z >= np.log(report / (1 - report))):
             found.append((count + int(i), float(1 / (1 + np.exp(-z[i])))))
@@ -129,8 +129,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
     for y in (0, 1):
         part = known.where(F.col("y") == y).orderBy(spread, "doc_id").limit(per_class)
         chosen = part if chosen is None else chosen.unionByName(part)
-    rows = sorted(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-                  .collect())
+    rows = sorted(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").collect(),
+                  key=lambda r: (r["doc_id"], r["text"] is not None, r["text"]))
     got = [sum(r["y"] == y for r in rows) for y in (0, 1)]
     weight = tuple(sizes.get(y, 0) / max(1, got[y]) for y in (0, 1))
     mean = sum(w * n for w, n in zip(weight, got)) / max(1, len(rows)) or 1.0

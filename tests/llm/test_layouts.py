@@ -3,6 +3,7 @@ import time
 
 import pytest
 from leakledger.llm import chat, page_text, url_filter
+from pyspark.sql import functions as F
 
 
 def test_layouts_give_the_same_turns(spark):
@@ -26,6 +27,17 @@ def test_layouts_give_the_same_turns(spark):
         chat.canonical_turns(spark.createDataFrame([(1,)], "number int"))
 
 
+def test_loss_text_follows_the_mask(spark):
+    records = spark.createDataFrame([([("user", "one"), ("assistant", "[INST] two \\"), ("assistant", "three")],)],
+                                    "messages array<struct<role: string, content: string>>")
+    formatted = chat.format_turns(chat.canonical_turns(records))
+    assert chat.read_turns(formatted).first()["loss_text"] == "[INST] two \\three"
+    shorter = "transform(loss_mask, x -> struct(x.length - int(x.loss) as length, x.loss))"
+    assert chat.read_turns(formatted.withColumn("loss_mask", F.expr(shorter))).first()["loss_text"] != "[INST] two \\three"
+    other = "transform(loss_mask, (x, i) -> struct(x.length, i = 1 as loss))"
+    assert chat.read_turns(formatted.withColumn("loss_mask", F.expr(other))).first()["loss_text"] == "one"
+
+
 def test_odd_conversations(spark):
     rows = [(1, None, None, None), (1, None, None, None), (2, 0, "assistant", ""), (3, 0, "a<|im_sep|>b", "x\n")]
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")

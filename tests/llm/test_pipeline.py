@@ -65,6 +65,21 @@ def test_repeated_rows_and_reused_ids_leave_one_row_a_text(spark, workdir, stage
 def test_run_chains_the_stages(spark, small):
     got = corpus_pipeline.run(spark, small)
     documents = spark.read.parquet(f"{small}/documents.parquet")
-    assert got.columns == ["doc_id", "source", "ids"]
+    assert got.columns == ["training_position", "doc_id", "source", "ids"]
+    places = [r[0] for r in got.select("training_position").orderBy("training_position").collect()]
+    assert places == list(range(len(places)))
     kept = got.select("doc_id").distinct().count()
     assert 0 < kept < documents.count() and got.where("size(ids) = 0").count() == 0
+
+
+def test_the_training_order_survives_files(spark, small, workdir):
+    """Rows of a mix stored in many files of different sizes come back in their order."""
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, small)
+    want = [r["doc_id"] for r in mixed.collect()]
+    assert len(want) > len(set(want)) > 50 and want != sorted(want)
+    mixed.write.option("maxRecordsPerFile", 17).parquet(f"{workdir}/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{workdir}/mixed"), small)
+    got = encoded.collect()
+    assert [r["doc_id"] for r in got] == want
+    assert [r["training_position"] for r in got] == list(range(len(want)))
