@@ -63,10 +63,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """doc_id, source and the byte-level BPE ids of each document."""
+    """training_position, doc_id, source and the byte-level BPE ids of each document, in the
+    order of training: the one in which the rows before were stored.
+    """
     path = byte_bpe_path()
-    return lexicon.encode(docs.select("doc_id", "source", "text"), lexicon.build(docs, path), path) \
-        .drop("text")
+    placed = curriculum.stored_order(docs, "doc_id", "source", "text")
+    places = (placed.agg(F.max("training_position")).first()[0] or 0) + 1
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # positions have no gaps, so equal ranges of them are equal shares
+    share = F.floor(F.col("training_position") / places * tasks).cast("int")
+    return lexicon.encode(placed, lexicon.build(docs, path), path) \
+        .select("training_position", "doc_id", "source", "ids") \
+        .repartitionById(tasks, share).sortWithinPartitions("training_position")
 
 
 STAGES = [
