@@ -142,8 +142,10 @@ def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
     position over all partitions. Documents never taken are left out. Rows that repeat a
     doc_id and text each take the positions of one of its rows in mixed.
     """
-    # in a struct, a missing doc_id equals another
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), "text_hash").alias("id")
+    # in a struct, a missing doc_id equals another; the hash is never null on either side, else
+    # Spark would deal the texts out once more for the join
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"),
+                   F.coalesce("text_hash", F.lit(0)).alias("text_hash")).alias("id")
     at = mixed.groupBy(key).agg(F.collect_list("positions").alias("lists"))
     # one column holds the whole row, so that no name of documents is taken for another
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"),
