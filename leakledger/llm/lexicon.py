@@ -141,18 +141,22 @@ def token_bytes(tokenizer) -> list[bytes]:
     return table
 
 
+#: Words that a codec remembers beside its lexicon, and parts of words.
+WORDS, PARTS = 500_000, 50_000
+
+
 class Codec:
     """Encodes with the lexicon, and with the tokenizer's merges where a word isn't in it."""
 
     def __init__(self, tokenizer_path: str, image: bytes):
         tokenizer = tokens.load_tokenizer(tokenizer_path)
-        lexicon, merge = Lexicon(image), tokens.library_encode(tokenizer)
+        lexicon, merge = Lexicon(image), tokens.library_encode(tokenizer, PARTS)
 
         def encode(word: str) -> bytes:
             ids = lexicon.find(word.encode("utf-8", "replace"))
             return merge(word) if ids is None else ids
 
-        self.encode = tokens.Encoder(encode)
+        self.encode = tokens.Encoder(encode, WORDS)
         self.bytes = token_bytes(tokenizer)
         self.names = [str(i) for i in range(len(self.bytes))]
 

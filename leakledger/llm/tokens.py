@@ -48,12 +48,13 @@ def byte_characters() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
-def library_encode(tokenizer) -> Callable[[str], bytes]:
+def library_encode(tokenizer, most: int = MAX_KNOWN) -> Callable[[str], bytes]:
     """Encodes a word to ids as little-endian unsigned 32-bit integers.
 
     The tokenizer always splits a line feed, a plain word and the signs after it from each
     other. So each of them goes straight to the tokenizer's merges, once for all words that
-    differ in the others; all else passes through the whole tokenizer.
+    differ in the others (at most `most` are remembered); all else passes through the whole
+    tokenizer.
     """
     merges, letters, known = tokenizer.model.tokenize, byte_characters(), {}
     written, space, line_feed = dict(enumerate(letters)), letters[32], letters[10]
@@ -66,7 +67,7 @@ def library_encode(tokenizer) -> Callable[[str], bytes]:
             else:
                 plain = text.encode().decode("latin-1").translate(written)
             ids = array("I", [t.id for t in merges(plain)]).tobytes()
-            if len(known) > MAX_KNOWN:
+            if len(known) > most:
                 known.clear()
             if len(text) <= MAX_LENGTH:
                 known[text] = ids
@@ -103,7 +104,8 @@ class _Remembered(dict):
 class Encoder:
     """Encodes whole texts, cut at the places of CUT, and remembers the ids of their words."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], most: int = MAX_KNOWN):
+        self.most = most
         self.whole = _Remembered(encode)
         # most texts are split at spaces, which their words are remembered without
         self.after_space = _Remembered(lambda w: encode(w if w[:1] == "\n" else " " + w))
@@ -111,7 +113,7 @@ class Encoder:
     def __call__(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""
         for known in (self.whole, self.after_space):
-            if len(known) > MAX_KNOWN:
+            if len(known) > self.most:
                 known.clear()
         if not text:
             return b""
