@@ -1,5 +1,7 @@
 """Chat layouts, page text and URL verdicts on small made-up rows."""
+import random
 import time
+from collections import Counter
 
 import pytest
 from leakledger.llm import chat, page_text, url_filter
@@ -81,6 +83,19 @@ def test_repeats_within_a_host_are_removed(spark):
     assert got[5]["text"] == note and got[6]["text"] == got[7]["text"] == "" and got[6]["n_chars"] == 0
 
 
+def test_suffix_order_finds_the_runs_that_half_of_the_texts_hold():
+    draw = random.Random(5)
+    for size in (1, 2, 5, 9):
+        for letters in ("a", "ab", "abc"):
+            # made-up texts of few different words, so that runs repeat, overlap and meet text ends
+            texts = [" ".join(draw.choices(letters, weights=(30, 1, 1)[:len(letters)], k=draw.randrange(40)))
+                     for _ in range(size)]
+            held = Counter(h for t in texts for h in set(page_text.run_hashes(t.split(" ")).tolist()))
+            found = page_text.shared_runs(texts)
+            assert len(found) == len(set(found))
+            assert set(found) == {h for h, n in held.items() if n >= page_text.RUN_SHARE * size}
+
+
 def test_repeats_are_counted_over_a_whole_host(spark):
     note = "all rights reserved by the people who wrote this page long ago"
     pages = spark.range(12_000).selectExpr(
