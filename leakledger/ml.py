@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 KINDS = ["landing", "listing", "item"]
 # Share of labelled responses, oldest first, that the model is trained on by default.
 TRAIN_SHARE = 0.8
+# About the most responses that a model learns from.
+MAX_TRAIN_ROWS = 200_000
 
 
 def body_features(df: DataFrame, body_col: str = "body") -> DataFrame:
@@ -79,18 +81,29 @@ def time_cutoff(data: DataFrame, share: float = TRAIN_SHARE):
     return F.timestamp_seconds(F.lit(seconds)) if seconds is not None else F.current_timestamp()
 
 
+def sampled_share(spark: SparkSession, folder: str, most: int) -> float:
+    """The share of the responses that about `most` rows are; 1 if there are no more than that."""
+    rows = load(spark, folder, "responses").where(F.col("kind").isin(*KINDS)).count()
+    return min(1.0, most / max(rows, 1))
+
+
 def train_page_kind_model(spark: SparkSession, folder: str, cutoff: str | None = None,
-                          model_path: str | None = None) -> tuple[PipelineModel, float]:
+                          model_path: str | None = None,
+                          max_rows: int = MAX_TRAIN_ROWS) -> tuple[PipelineModel, float]:
     """Fit on responses visited before cutoff, measure accuracy on the rest, save the model.
 
     Without a cutoff, the oldest TRAIN_SHARE of the labelled responses are the training
     rows, so the model is always measured on pages visited after those it learned from.
+    Of a table with more than about max_rows responses, the model learns from an even sample
+    of that size, chosen by a hash of visit time and text. It is measured on all later pages.
     """
     data = labelled_responses(spark, folder)
     limit = F.to_timestamp(F.lit(cutoff)) if cutoff is not None else time_cutoff(data)
     before = F.col("fetched_at") < limit
     # The optimiser passes over the training rows many times: keep them materialised.
-    train = data.where(before).select("text", "log_size", "is_empty", "is_json", "label") \
+    share = sampled_share(spark, folder, max_rows)
+    drawn = F.pmod(F.xxhash64("fetched_at", "text"), F.lit(1 << 30)) < int(share * (1 << 30))
+    train = data.where(before & drawn).select("text", "log_size", "is_empty", "is_json", "label") \
         .persist(StorageLevel.MEMORY_AND_DISK)
     model = kind_pipeline().fit(train)
     train.unpersist()

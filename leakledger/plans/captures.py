@@ -9,6 +9,7 @@ from leakledger.operators.captures import (CAPTURE_COLUMNS, build_captures, is_c
                                            store_rows)
 from leakledger.plans.common import load, row_fingerprint
 from leakledger.plans.notices import stamp
+from leakledger.session import materialize
 from leakledger.sources.sinks import append_capture_meta, write_raw_store
 
 
@@ -25,9 +26,12 @@ def captures_batch_ingest(spark: SparkSession, folder: str, store_target: str |
 
     With targets: bodies are appended to the raw store (partitioned by date, web_type
     and sitename) first, then the metadata documents to the log with one store time.
-    Both writes only append. Returns the flat capture columns.
+    Both writes only append, and both read the captures that were built once before.
+    Returns the flat capture columns.
     """
     captures = distinct_captures(load(spark, folder, "responses"))
+    if store_target is not None or meta_target is not None:
+        captures = materialize(captures, "captures")
     if store_target is not None:
         write_raw_store(store_rows(captures), store_target)
     if meta_target is not None:

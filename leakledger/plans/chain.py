@@ -15,7 +15,7 @@ from leakledger.plans.captures import distinct_captures
 from leakledger.plans.common import load
 from leakledger.plans.notices import stamp
 from leakledger.schemas import NOTICE_COLUMNS
-from leakledger.session import scratch_dir, use_utc
+from leakledger.session import drop_scratch, scratch_dir, scratch_table, use_utc
 from leakledger.sources.raw_store import capture_files, read_parquet_store, read_store_tree
 from leakledger.sources.sinks import append_capture_meta, append_notices, write_raw_store
 
@@ -36,10 +36,11 @@ def capture_to_notice_store(spark: SparkSession, folder: str, target: str | None
     stored = stamp(stored_at)
     run = "".join(c for c in stored if c.isalnum())
     target = (target or scratch_dir(spark, "notice-chain")).rstrip("/")
-    captures = distinct_captures(load(spark, folder, "responses"))
+    captures, built = scratch_table(distinct_captures(load(spark, folder, "responses")), "captures")
     pages = f"{target}/captures/run={run}"
     write_raw_store(store_rows(captures), pages, mode="error")
     append_capture_meta(meta_rows(captures), f"{target}/capture_log/run={run}", stored)
+    drop_scratch(spark, built)
     files = read_parquet_store(spark, pages).withColumn("value", utf8_text(F.col("body")))
     notices = notices_by_profile(files.drop("body"), load(spark, folder, "site_profiles"),
                                  keep=("web_type", "date"))

@@ -8,8 +8,10 @@ site are expressed as path-prefix filters, which Parquet and binaryFile prune on
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from leakledger.functions.ids import (CAPTURE_PATH, file_name, is_capture_path,
 from leakledger.functions.text import utf8_text
 
 STORE_PREFIX = "data/raw"
+#: Bytes of files that a task passes on together.
+READ_AT_ONCE = 8 << 20
 
 
 def slice_prefix(date: str | None = None, web_type: str | None = None,
@@ -64,26 +68,66 @@ def scan_raw_pages(raw_files: DataFrame, date: str | None = None,
         utf8_text(F.col("content")).alias("value"))
 
 
+def _site_folders(root: str, keys: tuple[str | None, ...]) -> list[str]:
+    """Folders of the chosen days, categories and sites below root, from data/raw on."""
+    store, base = fs.FileSystem.from_uri(root)
+    found = [STORE_PREFIX]
+    for key in keys:
+        found = [f"{folder}/{entry.base_name}" for folder in found
+                 for entry in store.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
+                 if entry.type == fs.FileType.Directory and key in (None, entry.base_name)]
+    return found
+
+
 def read_store_tree(spark: SparkSession, root: str, date: str | None = None,
                     web_type: str | None = None,
                     sitename: str | None = None) -> DataFrame | None:
     """Read an on-disk one-file-per-capture store as a listing with relative paths.
 
-    `root` is the folder that holds `data/raw`. Only the folders of the requested slice
-    are listed. Zero-byte files are kept. None if the slice has no files.
+    `root` is the folder that holds `data/raw`, as an absolute path or a URI that Arrow's file
+    systems know (local, HDFS, S3, GCS), the same on every machine. Only the folders of the
+    requested slice are listed. Spark's driver sees their names; tasks list the files in them
+    and deal these out by path, so that a busy site's files are read by many tasks. Zero-byte
+    files are kept. None if the slice has no folder.
     """
-    literal = lambda name: re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
-    glob = ["*" if k is None else literal(k) for k in (date, web_type, sitename)]
-    pattern = "/".join([literal(root.rstrip("/")), STORE_PREFIX, *glob, "*", "*"])
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    if not hpath.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(hpath):
+    root = root.rstrip("/")
+    folders = _site_folders(root, (date, web_type, sitename))
+    if not folders:
         return None
-    listing = spark.read.format("binaryFile").load(pattern)
-    marker = "/" + STORE_PREFIX + "/"
-    return listing.select(
-        F.concat(F.lit(STORE_PREFIX + "/"),
-                 F.substring_index(F.col("path"), marker, -1)).alias("path"),
-        F.col("modificationTime").alias("modification_time"), "length", "content")
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                for part in store.get_file_info(fs.FileSelector(f"{base}/{folder}")):
+                    if part.type == fs.FileType.Directory:
+                        found = [x for x in store.get_file_info(fs.FileSelector(part.path))
+                                 if x.type == fs.FileType.File]
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([f"{folder}/{part.base_name}/{x.base_name}" for x in found], pa.string()),
+                             pa.array([x.mtime for x in found], pa.timestamp("us", "UTC"))],
+                            names=["path", "modification_time"])
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            start, size, read = 0, 0, []
+            for at, path in enumerate(batch.column(0).to_pylist(), 1):
+                with store.open_input_stream(f"{base}/{path}") as file:
+                    read.append(file.read())
+                size += len(read[-1])
+                if size >= READ_AT_ONCE or at == len(batch):
+                    yield pa.RecordBatch.from_arrays(
+                        [*batch.slice(start, len(read)).columns, pa.array(map(len, read), pa.int64()),
+                         pa.array(read, pa.binary())],
+                        names=["path", "modification_time", "length", "content"])
+                    start, size, read = at, 0, []
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = spark.createDataFrame([(f,) for f in folders], "folder string").repartition(tasks, "folder") \
+        .mapInArrow(files, "path string, modification_time timestamp")
+    return listed.repartition(tasks, "path").mapInArrow(
+        contents, "path string, modification_time timestamp, length long, content binary")
 
 
 def read_parquet_store(spark: SparkSession, path: str, date: str | None = None,

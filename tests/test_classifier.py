@@ -23,6 +23,13 @@ def test_held_out_accuracy_and_predictions(spark):
     assert all(r.kind in ml.KINDS and 0.0 <= r.confidence <= 1.0 for r in out)
 
 
+def test_a_sample_of_bounded_size_is_enough(spark):
+    folder = data_dir("sf0.01")
+    assert ml.sampled_share(spark, folder, 10**9) == 1.0
+    assert 0.0 < ml.sampled_share(spark, folder, 400) < 0.5
+    assert ml.train_page_kind_model(spark, folder, max_rows=400)[1] >= 0.9
+
+
 def test_stored_pages_are_detail_pages(spark):
     """The store keeps only detail pages, so nearly all of its files must be told as such."""
     found = ml.page_kind_classifier(spark, data_dir("sf0.01"))
