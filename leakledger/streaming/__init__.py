@@ -28,6 +28,7 @@ from leakledger.functions.ids import parse_iso_time, raw_path, visit_timestamp_t
 from leakledger.functions.text import utf8_text
 from leakledger.schemas import NOTICE_COLUMNS, RESPONSES
 from leakledger.session import drop_scratch, make_folder, scratch_dir, scratch_table, use_utc
+from leakledger.sources.tables import stream_path
 from leakledger.sources.parts import (PART, read_parts, replace_parts, table_notes,
                                       unused_writes)
 
@@ -55,6 +56,12 @@ def responses_stream(spark: SparkSession, source: str, file_glob: str | None = N
     return reader.parquet(source)
 
 
+def stored_responses(spark: SparkSession, folder: str) -> str:
+    """Where a stream finds the folder's responses; a missing table is an error."""
+    load(spark, folder, "responses")
+    return stream_path(folder, "responses")
+
+
 def without_redeliveries(responses: DataFrame) -> DataFrame:
     """Each exactly repeated response once, across batches and restarts."""
     return responses.withColumn("_row", row_fingerprint(responses)) \
@@ -149,7 +156,7 @@ def read_captures(spark: SparkSession, out_root: str) -> DataFrame:
 
 def captures_stream_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "captures-stream")
-    captures_stream_ingest(spark, folder, out, "responses.parquet", "availableNow")
+    captures_stream_ingest(spark, stored_responses(spark, folder), out, trigger="availableNow")
     return read_captures(spark, out)
 
 
@@ -243,6 +250,8 @@ def site_availability_job(spark: SparkSession, folder: str) -> DataFrame:
 KEY_BUCKETS = 64
 
 ALERTED = "sitename string, company_key string, batch_id long"
+ALERTS = ("sitename string, company_key string, company string, sha256 string, "
+          "first_seen timestamp, batch_id long")
 SIGHTINGS = ("sitename string, company_key string, t string, sha256 string, c long, "
                        "lo timestamp, hi timestamp")
 REGISTRY = ("sitename string, company_key string, company string, first_seen timestamp, "
@@ -316,17 +325,23 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_updates(spark: SparkSession, out_root: str, schema: str) -> DataFrame:
+    """Updates that a stream's batches stored; no rows if none had any."""
+    stored = read_or_none(spark, f"{out_root}/updates")
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def read_alerts(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out_root}/updates")
+    updates = read_updates(spark, out_root, ALERTS)
     return latest_per_key(updates, ["sitename", "company_key"],
                           ["company", "sha256", "first_seen"])
 
 
 def new_victim_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "alerts-stream")
-    start_new_victim_alerts(spark, folder, load(spark, folder, "site_profiles"),
+    start_new_victim_alerts(spark, stored_responses(spark, folder), load(spark, folder, "site_profiles"),
                             load(spark, folder, "notice_archive"), out,
-                            "responses.parquet", "availableNow").awaitTermination()
+                            trigger="availableNow").awaitTermination()
     return read_alerts(spark, out)
 
 
@@ -393,9 +408,9 @@ def read_registry(spark: SparkSession, out_root: str) -> DataFrame:
 
 def registry_stream_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "registry-stream")
-    start_registry_upsert(spark, folder, load(spark, folder, "site_profiles"),
+    start_registry_upsert(spark, stored_responses(spark, folder), load(spark, folder, "site_profiles"),
                           load(spark, folder, "notice_archive"), out,
-                          "responses.parquet", "availableNow").awaitTermination()
+                          trigger="availableNow").awaitTermination()
     return read_registry(spark, out)
 
 
