@@ -26,7 +26,7 @@ from leakledger.plans.common import load, row_fingerprint
 from leakledger.plans.victims import company_sightings, keyed_notices, registry_of
 from leakledger.functions.ids import parse_iso_time, raw_path, visit_timestamp_text
 from leakledger.functions.text import utf8_text
-from leakledger.schemas import NOTICE_COLUMNS, RESPONSES
+from leakledger.schemas import NOTICE_COLUMNS, NOTICES, RESPONSES
 from leakledger.session import drop_scratch, make_folder, scratch_dir, scratch_table, use_utc
 from leakledger.sources.tables import stream_path
 from leakledger.sources.parts import (PART, read_parts, replace_parts, table_notes,
@@ -189,9 +189,9 @@ def start_notices_stream(spark: SparkSession, source: str, profiles: DataFrame,
 
 def notices_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "notices-stream")
-    start_notices_stream(spark, folder, load(spark, folder, "site_profiles"), out,
-                         "responses.parquet", "availableNow").awaitTermination()
-    return spark.read.parquet(f"{out}/notices").select(*NOTICE_COLUMNS)
+    start_notices_stream(spark, stored_responses(spark, folder), load(spark, folder, "site_profiles"),
+                         out, trigger="availableNow").awaitTermination()
+    return spark.read.schema(NOTICES).parquet(f"{out}/notices")
 
 
 # ------------------------------------------------------------ availability
