@@ -196,6 +196,8 @@ def notices_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ availability
 
+AVAILABILITY = "sitename string, window_start timestamp, rows long, ok long, batch_id long"
+
 
 def _batch_partition_writer(target: str):
     """foreachBatch writer: batch N replaces partition batch_id=N, so replays are idempotent."""
@@ -233,14 +235,14 @@ def start_site_availability(spark: SparkSession, source: str, out_root: str,
 
 
 def read_site_availability(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out_root}/updates")
+    updates = read_updates(spark, out_root, AVAILABILITY)
     return latest_per_key(updates, ["sitename", "window_start"], ["rows", "ok"])
 
 
 def site_availability_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_dir(spark, "availability-stream")
-    start_site_availability(spark, folder, out, "responses.parquet",
-                            "availableNow").awaitTermination()
+    start_site_availability(spark, stored_responses(spark, folder), out,
+                            trigger="availableNow").awaitTermination()
     return read_site_availability(spark, out)
 
 
