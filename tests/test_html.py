@@ -1,7 +1,9 @@
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from leakledger.functions.html import (detail_fields, direct_texts, link_targets,
+from leakledger.functions.batches import PIECE_ROWS
+from leakledger.functions.html import (detail_fields, detail_fields_udf, direct_texts, link_targets,
                                        parse_html, node_text)
 from leakledger.operators.notices import html_notices
 
@@ -145,3 +147,12 @@ def test_markup_that_is_cut_off_is_text():
     assert link.attrs == {"href": '"/x'} and node_text(link) == "one"
     closed = parse_html("<a href=/x/>one</a><b/>two").children
     assert [getattr(c, "tag", c) for c in closed] == ["a", "b", "two"]
+
+
+def test_a_large_batch_of_pages_is_read_in_small_pieces():
+    pages = [f"<h1>Acme {i}</h1>" for i in range(1000)]
+    same = lambda x: pa.array([x] * len(pages))
+    batch = (pa.array(pages), same("h1"), same("div"), same(["Website"]), same(False))
+    pieces = list(detail_fields_udf.func(iter([batch])))
+    assert max(map(len, pieces)) <= PIECE_ROWS
+    assert [r["company"] for piece in pieces for r in piece.to_pylist()] == [f"Acme {i}" for i in range(1000)]
