@@ -2,6 +2,10 @@
 
 from collections import defaultdict
 
+import pyarrow as pa
+
+from leakledger.functions import companies
+from leakledger.functions.batches import PIECE_ROWS
 from leakledger.plans.victims import entity_clusters
 
 
@@ -71,3 +75,10 @@ def test_random_graph(spark):
     got = {(r.sitename, r.company_key): (r.cluster, r.cluster_size)
            for r in entity_clusters(df).collect()}
     assert got == _union_find(rows)
+
+
+def test_company_keys_are_made_in_small_pieces():
+    names = pa.array([f" Acme  {i}" for i in range(1000)] + [None])
+    pieces = list(companies._company_key_udf.func(iter([names])))
+    assert max(map(len, pieces)) <= PIECE_ROWS
+    assert [k for piece in pieces for k in piece.to_pylist()] == [f"acme {i}" for i in range(1000)] + [None]
