@@ -1,8 +1,9 @@
-"""Main text of web pages: landmarks decide where they can, repeats within a host elsewhere."""
+"""Main text of web pages, by their landmarks and by what a host repeats on its pages."""
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +51,10 @@ REMARKS = frozenset("comment comments reply replies discussion disqus".split())
 IN_HEAD = frozenset("head base basefont bgsound link meta noframes".split())
 MAIN = frozenset(("article", "main"))
 
-#: What a block is: main text, left to the comparison of a host's pages, or neither.
+#: What a block is: main text, left to the comparison of a host's pages alone, or neither.
 MAIN_TEXT, OPEN, OUTSIDE = 2, 1, 0
+#: Pages are compared if they share a host and the kind of their blocks.
+SITE = ["host", "kind"]
 
 
 def _named(attributes: dict, names: frozenset) -> bool:
@@ -172,14 +175,34 @@ def run_hashes(words: list[str]) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def without_runs(text: str, runs: list[int]) -> str:
-    """The text without the words that lie in one of the runs, given by their hashes."""
-    words = text.split(" ")
+def _in_runs(words: list[str], runs: list[int]) -> np.ndarray:
+    """Which of the words lie in one of the runs, given by their hashes."""
     starts = np.flatnonzero(np.isin(run_hashes(words), np.array(runs, np.int64)))
     edge = np.zeros(len(words) + 1, np.int64)
     np.add.at(edge, starts, 1)
     np.add.at(edge, starts + RUN_WORDS, -1)
-    return " ".join(w for w, inside in zip(words, np.cumsum(edge)) if not inside)
+    return np.cumsum(edge)[:-1] > 0
+
+
+def without_runs(text: str, runs: list[int]) -> str:
+    """The text without the words that lie in one of the runs, given by their hashes."""
+    words = text.split()
+    return " ".join(w for w, inside in zip(words, _in_runs(words, runs)) if not inside)
+
+
+def without_site_lines(text: str, runs: list[int]) -> str:
+    """An article without the lines that lie in the runs as a whole, such as a site's notices.
+
+    A line that says anything else stays as it is. If such lines are half of the article or
+    more, the host has it in several versions, and all of it stays.
+    """
+    lines = [line.split() for line in text.split("\n")]
+    inside = _in_runs([w for line in lines for w in line], runs)
+    ends = np.cumsum([len(line) for line in lines])
+    whole = [inside[end - len(line):end].all() for line, end in zip(lines, ends)]
+    if 2 * sum(len(line) for line, out in zip(lines, whole) if out) >= len(inside):
+        whole = [False] * len(lines)
+    return " ".join(w for line, out in zip(lines, whole) if not out for w in line)
 
 
 def shared_runs(texts: list[str]) -> list[int]:
@@ -187,87 +210,118 @@ def shared_runs(texts: list[str]) -> list[int]:
 
     The texts' words stand one after another, and their suffixes are sorted by ever more of
     their first words. Suffixes that begin with the same run then share a place in the order.
+    Those whose first words too few texts hold are left out of the next sorting.
     """
-    streams = [t.split(" ") for t in texts]
-    words, numbers = [w for s in streams for w in s], {}
-    place = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words))
-    sorted_by = 1
-    while sorted_by < RUN_WORDS:
+    streams = [t.split() for t in texts]
+    words, sizes = [w for s in streams for w in s], np.array([len(s) for s in streams])
+    place = pa.array(words, pa.string()).dictionary_encode().indices.to_numpy().astype(np.int64)
+    text, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
+    left, sorted_by = np.arange(len(words)), 1
+    while True:
+        if sorted_by == RUN_WORDS:
+            # runs that go on into the next text don't count
+            left = left[left + RUN_WORDS <= ends[text[left]]]
+        held = np.unique(place[left] * len(texts) + text[left]) // len(texts)
+        often = np.bincount(held) >= RUN_SHARE * len(texts)
+        left = left[often[place[left]]]
+        if sorted_by == RUN_WORDS or not len(left):
+            break
         step = min(sorted_by, RUN_WORDS - sorted_by)
-        later = np.zeros_like(place)
-        later[:-step] = place[step:] + 1
-        place = np.unique(place * (len(words) + 1) + later, return_inverse=True)[1]
+        later = np.full(len(words) + step, -1)
+        later[left] = place[left]
+        left = left[later[left + step] >= 0]
+        place[left] = np.unique(place[left] * (len(words) + 1) + later[left + step], return_inverse=True)[1]
         sorted_by += step
-    sizes = np.array([len(s) for s in streams])
-    text = np.repeat(np.arange(len(texts)), sizes)
-    # runs that go on into the next text don't count
-    starts = np.flatnonzero(np.arange(len(words)) + RUN_WORDS <= np.cumsum(sizes)[text])
-    found, first = np.unique(place[starts], return_index=True)
-    held = np.unique(place[starts] * len(texts) + text[starts]) // len(texts)
-    often = np.unique(held, return_counts=True)[1] >= RUN_SHARE * len(texts)
-    return [int(run_hashes(words[at:at + RUN_WORDS])[0]) for at in starts[first[often]]]
+    first = left[np.unique(place[left], return_index=True)[1]]
+    return [int(run_hashes(words[at:at + RUN_WORDS])[0]) for at in first]
+
+
+def _unpacked(text: bytes) -> str:
+    return zlib.decompress(text).decode()
 
 
 def _repeated_runs(texts: DataFrame) -> DataFrame:
-    """host, stream and repeated: hashes of the runs in a text that many of its host's texts hold.
+    """host, kind, stream and repeated: hashes of the runs in a text that many of its site's texts hold.
 
-    texts: host, stream (a digest of the text), text. Equal texts count as one, so copies of a
-    page don't erase it.
+    texts: host, kind, stream (a digest of the text), packed (the text, compressed) and again
+    (whether an earlier row is known to have the same text). Equal texts count as one, so
+    copies of a page don't erase it.
 
     A host's texts are dealt into blocks with a suffix array each, so no task holds a whole
     host. A run that half of the host holds is held by half of some block, so the blocks name
     every such run; all texts of the host are then searched for the named runs and counted.
-    The named runs of a host are few: about as many as a few of its pages have words.
+    The named runs of a host are few: about as many as a few of its pages have words. The small
+    tables are stored in between, so that Spark knows their size and needn't deal out the texts
+    to join them.
     """
-    distinct = texts.select("host", "stream", "text").dropDuplicates(["host", "stream"])
-    hosts = distinct.groupBy("host").agg(F.count("*").alias("pages")) \
-        .where(F.col("pages") >= RUN_PAGES)
+    texts = texts.where(~F.col("again") & (F.col("kind") != OUTSIDE)).select(*SITE, "stream", "packed")
+    sites = materialize(texts.select(*SITE, "stream").distinct().groupBy(*SITE)
+                        .agg(F.count("*").alias("pages")).where(F.col("pages") >= RUN_PAGES), "page-hosts")
     block = F.pmod(F.xxhash64("stream"), F.ceil(F.col("pages") / BLOCK_PAGES))
 
     def search(dealt: pa.Table) -> pa.Table:
-        runs = shared_runs(dealt.column("text").to_pylist())
+        distinct = dict(zip(dealt.column("stream").to_pylist(), dealt.column("packed").to_pylist()))
+        runs = shared_runs([_unpacked(x) for x in distinct.values()])
         return pa.table({"host": pa.array([dealt.column("host")[0].as_py()] * len(runs), pa.string()),
+                         "kind": pa.array([dealt.column("kind")[0].as_py()] * len(runs), pa.int32()),
                          "run": pa.array(runs, pa.int64())})
 
-    named = distinct.join(hosts, "host").select("host", block.alias("block"), "text") \
-        .groupBy("host", "block").applyInArrow(search, "host string, run long") \
-        .groupBy("host").agg(F.collect_set("run").alias("named"))
-    compute = lambda batch: ([np.intersect1d(run_hashes(x["text"].split(" ")), x["named"])
+    named = materialize(
+        texts.join(sites, SITE).select(*SITE, block.alias("block"), "stream", "packed")
+        .groupBy(*SITE, "block").applyInArrow(search, "host string, kind int, run long")
+        .groupBy(*SITE).agg(F.collect_set("run").alias("named")), "named-runs")
+    compute = lambda batch: ([np.intersect1d(run_hashes(_unpacked(x["packed"]).split()), x["named"])
                               for x in batch],)
-    searched = distinct.join(named, "host").select("host", "stream", F.struct("text", "named").alias("found"))
+    searched = texts.join(named, SITE).select(*SITE, "stream", F.struct("packed", "named").alias("found"))
     runs = materialize(append_columns(searched, "found", compute, "runs array<long>")
-                       .select("host", "stream", F.explode("runs").alias("run")), "page-runs")
-    often = runs.groupBy("host", "run").agg(F.count("*").alias("held")).join(hosts, "host") \
+                       .select(*SITE, "stream", F.explode("runs").alias("run")).distinct(), "page-runs")
+    often = runs.groupBy(*SITE, "run").agg(F.count("*").alias("held")).join(sites, SITE) \
         .where(F.col("held") >= F.greatest(F.lit(RUN_PAGES), F.col("pages") * RUN_SHARE)) \
-        .select("host", "run")
-    return runs.join(often, ["host", "run"]).groupBy("host", "stream") \
-        .agg(F.collect_list("run").alias("repeated"))
+        .select(*SITE, "run")
+    return materialize(runs.join(often, [*SITE, "run"]).groupBy(*SITE, "stream")
+                       .agg(F.collect_list("run").alias("repeated")), "repeated-runs")
 
 
 def main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars (code points) of every page's main text.
 
-    Landmarks come first: in a page with an article or main element only its text counts, and
-    menus, forms, asides, footers and elements named as adverts, notices, comments and the
-    like are left out. Pages without landmarks are compared with all others of the same host,
-    through suffix arrays:
-    runs of 12 or more words that half of its distinct pages hold are removed. What fewer than
-    4 pages share always stays, such as an article in several versions.
+    Landmarks tell what may be main text: in a page with an article or main element only its
+    text, and never menus, forms, asides, footers and elements named as adverts, notices,
+    comments and the like. What is left of each page is compared with all others of the same
+    host, through suffix arrays, for runs of 12 or more words that half of its distinct pages
+    hold. Pages without landmarks lose these runs. Articles lose the lines that consist of them,
+    such as notices without a telling name, and nothing else. What fewer than 4 pages share
+    always stays, such as an article in several versions.
     Null, empty and textless pages have an empty text; pages without a host form one host.
     """
-    def compute(batch: list) -> tuple:
-        found = [blocks(html) for html in batch]
-        return ([" ".join(line for kind, line in x if kind != OUTSIDE) for x in found],
-                [any(kind == OPEN for kind, _ in x) for x in found])
+    seen = set()  # of one task, as functions travel with each task
+
+    def read(batch: list) -> tuple:
+        kinds, streams, packed, again = [], [], [], []
+        for page in batch:
+            found = [(kind, line) for kind, line in blocks(page["html"]) if kind != OUTSIDE]
+            text = "\n".join(line for _, line in found).encode()
+            kinds.append(found[0][0] if found else OUTSIDE)
+            streams.append(xxhash.xxh3_128_digest(text))
+            packed.append(zlib.compress(text, 1))
+            key = page["host"], kinds[-1], streams[-1]
+            again.append(key in seen)
+            seen.add(key)
+        return kinds, streams, packed, again
+
+    def strip(batch: list) -> tuple:
+        texts = []
+        for page in batch:
+            text, runs = _unpacked(page["packed"]), page["repeated"]
+            remove = without_site_lines if page["kind"] == MAIN_TEXT else without_runs
+            texts.append(remove(text, runs) if runs else text.replace("\n", " "))
+        return (texts,)
 
-    read = materialize(append_columns(pages.select("page_id", "url", "html"), "html", compute,
-                                      "text string, unsure boolean").drop("html"), "page-texts")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
-    unsure = read.where("unsure").withColumns({"host": host, "stream": F.sha2("text", 256)})
-    compared = unsure.join(_repeated_runs(unsure), ["host", "stream"], "left") \
-        .select("page_id", "url", F.struct("text", "repeated").alias("found"))
-    strip = lambda batch: ([without_runs(x["text"], x["repeated"]) if x["repeated"] else x["text"]
-                            for x in batch],)
-    return read.where("not unsure").select("page_id", "url", "text") \
-        .unionByName(append_columns(compared, "found", strip, "text string").drop("found")) \
+    texts = materialize(append_columns(
+        pages.select("page_id", "url", host.alias("host"), F.struct("html", host.alias("host")).alias("page")),
+        "page", read, "kind int, stream binary, packed binary, again boolean").drop("page"), "page-texts")
+    compared = texts.join(_repeated_runs(texts), [*SITE, "stream"], "left") \
+        .select("page_id", "url", F.struct("packed", "kind", "repeated").alias("found"))
+    return append_columns(compared, "found", strip, "text string").drop("found") \
         .withColumn("n_chars", F.length("text").cast("long"))

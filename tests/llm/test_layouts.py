@@ -114,6 +114,19 @@ def test_a_phrase_on_few_pages_of_a_large_host_stays(spark):
     assert got.where(f"text = concat('story ', page_id, ' {phrase}')").count() == 50
 
 
+def test_articles_lose_the_lines_that_half_of_a_host_repeats(spark):
+    # made-up notice that no class name gives away
+    note = "this site is paid for by its readers so please think of giving something today"
+    story = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, f"http://a.test/{i}", f"<article><p>story {i}</p><p>{'own words ' * 9}{i}</p><p>{note}</p>"
+                                      f"<p>{i} wrote: {note}</p></article>") for i in range(6)]
+    rows += [(i, f"http://b.test/{i}", f"<article><p>{story}</p><p>version {i}</p></article>") for i in range(6, 12)]
+    got = {r["page_id"]: r["text"] for r in page_text.main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"story {i} {'own words ' * 9}{i} {i} wrote: {note}" if i < 6 else f"{story} version {i}"
+                   for i in range(12)}
+
+
 # made-up adverts, notices and comments inside and beside an article
 @pytest.mark.parametrize("aside", [
     '<p class="advertisement">buy</p>', '<span class="advert">buy</span>', "<p hidden>buy</p>", "<p hidden>buy",
