@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from leakledger.functions.dates import is_bad_date, normalize_date
 from leakledger.functions.feeds import FEED_RECORD_TYPE, feed_records_udf
 from leakledger.functions.html import detail_fields_udf
+from leakledger.functions.stored_text import stored_text_udf
 from leakledger.functions.text import (collapse_whitespace, empty_if_null, redact_emails,
                                        strip_line_feeds, strip_link_marker)
 from leakledger.operators.joins import spread
@@ -95,13 +96,12 @@ def _feed_notice(rec, sha256, sitename):
     )
 
 
-def _feed_records_col(length, value):
+def _feed_records_col(length, records):
     empty_row = F.array(F.struct(
         F.lit(1).alias("record_no"),
         *[F.lit(None).cast("string").alias(f) for f in FEED_FIELDS],
         F.lit("empty_body").alias("parse_error")).cast(FEED_RECORD_TYPE))
-    return F.when(length == 0, empty_row).otherwise(
-        feed_records_udf.asNondeterministic()(value))
+    return F.when(length == 0, empty_row).otherwise(records)
 
 
 def html_notices(files: DataFrame, nested_only: bool = False) -> DataFrame:
@@ -124,8 +124,9 @@ def json_feed_records(files: DataFrame) -> DataFrame:
 
     files: sha256, sitename, length, value. A zero-byte file gives one 'empty_body' row.
     """
+    records = feed_records_udf.asNondeterministic()(F.col("value"))
     with_records = spread(files).select(
-        "sha256", "sitename", _feed_records_col(F.col("length"), F.col("value")).alias("recs"))
+        "sha256", "sitename", _feed_records_col(F.col("length"), records).alias("recs"))
     return with_records.select("sha256", "sitename", F.inline("recs"))
 
 
@@ -145,8 +146,8 @@ def notice_lists(files: DataFrame, profiles: DataFrame, nested_only: bool = Fals
     """One row per capture file of an html or json site: the columns of `keep` and notices,
     an array with the file's notices (empty for a feed without records).
 
-    files: capture files with sha256, sitename, length and value. One scan serves both
-    formats: each Python pass sees only the rows of its own format (the others get NULL).
+    files: capture files with sha256, sitename, length and value. One scan and one Python pass
+    serve both formats.
     """
     joined = with_profiles(files, profiles).where(F.col("data_type").isin("html", "json"))
     is_html = F.col("data_type") == "html"
@@ -154,10 +155,12 @@ def notice_lists(files: DataFrame, profiles: DataFrame, nested_only: bool = Fals
     staged = spread(joined.select(
         "sha256", "sitename", "length", "data_type", *PROFILE_COLUMNS,
         *(c for c in keep if c not in ("sha256", "sitename", "length")),
-        F.when(is_html, clean_page_text(F.col("value"))).alias("text"),
-        F.when(is_json, F.col("value")).alias("feed")))
-    parsed = extract_detail_fields(staged, nested_only=nested_only).withColumn(
-        "recs", F.when(is_json, _feed_records_col(F.col("length"), F.col("feed"))))
+        F.when(is_html, clean_page_text(F.col("value"))).otherwise(F.col("value")).alias("text")))
+    # non-deterministic so that reading several fields of its result never runs it twice
+    parsed = staged.withColumn("parsed", stored_text_udf.asNondeterministic()(
+        is_json, F.col("text"), F.col("heading_selector"), F.col("block_selector"),
+        F.array("url_label", "date_label"), F.lit(bool(nested_only)))).select("*", "parsed.*") \
+        .withColumn("recs", _feed_records_col(F.col("length"), F.col("records")))
     html_notice = _html_notice(F.col("fields"), F.col("length"), F.col("date_format"),
                                F.col("sha256"), F.col("sitename"))
     feed_notices = F.transform(F.col("recs"),

@@ -45,7 +45,8 @@ def read_parts(spark: SparkSession, root: str, schema: StructType | str,
     paths = [f"{root.rstrip('/')}/{path}" for name, path in sorted(stored.items())
              if parts is None or name in parts]
     if not paths:
-        return spark.createDataFrame([], schema)
+        # createDataFrame([]) would start Python processes on the executors
+        return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
     return spark.read.schema(schema).parquet(*paths)
 
 

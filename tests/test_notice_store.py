@@ -1,9 +1,12 @@
 """Refreshing stored notices: what is read again, what stays and what goes."""
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from leakledger.functions.batches import PIECE_ROWS
+from leakledger.functions.stored_text import stored_text_udf
 from leakledger.plans import notice_store, notices
 from leakledger.plans.common import load
 from leakledger.schemas import NOTICE_COLUMNS
@@ -75,3 +78,28 @@ def test_victim_reports_parse_nothing_twice(spark, small, workdir, monkeypatch):
 
     monkeypatch.setattr(notice_store, "notice_lists", no_parsing)
     assert victims.victim_input(spark, small, workdir).count() == first
+
+
+def test_pages_and_feeds_share_a_python_process(spark, small):
+    plan = notices.notices_all_sites(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
+def test_a_table_never_written_is_empty_without_python(spark, workdir):
+    none = parts.read_parts(spark, workdir, notice_store.STORED)
+    assert none.schema == notice_store.STORED
+    assert "RDD" not in none._jdf.queryExecution().optimizedPlan().toString()
+    assert none.collect() == []
+
+
+def test_a_large_batch_of_both_formats_is_read_in_small_pieces():
+    feed = [i % 3 == 0 for i in range(1000)]
+    texts = [f'{{"name": "Acme {i}"}}' if f else f"<h1>Acme {i}</h1>" for i, f in enumerate(feed)]
+    same = lambda x: pa.array([x] * len(texts))
+    batch = (pa.array(feed), pa.array(texts), same("h1"), same("div"), same(["Website"]), same(False))
+    pieces = list(stored_text_udf.func(iter([batch])))
+    assert max(map(len, pieces)) <= PIECE_ROWS
+    got = [r for piece in pieces for r in piece.to_pylist()]
+    assert [r["records"][0]["name"] if f else r["fields"]["company"] for r, f in zip(got, feed)] \
+        == [f"Acme {i}" for i in range(1000)]
+    assert all((r["fields"] is None) == f and (r["records"] is None) != f for r, f in zip(got, feed))
